@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from variantgraph.sources.tables import COMPARISON_COLUMNS, EXPORT_DDL, RELATION_DDL
 
@@ -25,21 +26,45 @@ CSV_OPTIONS = {
 }
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
 
+# Spark reads a quoted empty field as null when null is written as an empty field. Reading it
+# as this marker first, then turning the marker into empty text, keeps the two apart.
+EMPTY_MARK = "\u0000"
+
 
 def write_csv(df: DataFrame, path: str, header: bool, mode: str = "errorifexists") -> None:
     """Write ``df`` as comma CSV with the library's quoting rules."""
     df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: bool, schema: str | None = None,
-             infer: bool = False, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read comma CSV written by :func:`write_csv` (or a tool using the same conventions)."""
-    reader = spark.read.options(**READ_OPTIONS).option("header", str(header).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true").option("samplingRatio", sampling_ratio)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, header: bool, schema: str | StructType | None = None,
+             infer: bool = False, sampling_ratio: float = 1.0, recursive: bool = False,
+             file_col: str | None = None) -> DataFrame:
+    """Read comma CSV written by :func:`write_csv` (or a tool using the same conventions);
+    ``recursive`` also reads files in sub-folders, ``file_col`` names a column for each row's
+    file. Text fields keep null and empty apart."""
+
+    def reader(empty_value: str):
+        r = spark.read.options(**READ_OPTIONS).option("header", str(header).lower()).option("emptyValue", empty_value)
+        return r.option("recursiveFileLookup", "true") if recursive else r
+
+    if schema is None:
+        if infer:
+            # Types come from a pass in which empty text counts as missing, so a score column
+            # holding some empty fields is still numeric.
+            schema = (reader("").option("inferSchema", "true").option("samplingRatio", sampling_ratio)
+                      .csv(path).schema)
+        else:
+            schema = reader("").csv(path).schema
+    df = reader(EMPTY_MARK).schema(schema).csv(path)
+    fields = df.schema.fields
+    cols = [
+        (F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)) if isinstance(f.dataType, StringType)
+         else F.col(f.name)).alias(f.name)
+        for f in fields
+    ]
+    if file_col:
+        cols.append(F.col("_metadata.file_path").alias(file_col))
+    return df.select(*cols)
 
 
 def read_comparisons_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -51,13 +76,13 @@ def read_comparisons_inferred(spark: SparkSession, path: str, sampling_ratio: fl
 def read_comparisons_text(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
     """Comparison CSV files with a header, as the 17 declared text columns bound by name,
     plus the file each row came from."""
-    raw = read_csv(spark, path, header=True)
+    raw = read_csv(spark, path, header=True, recursive=True, file_col="input_file" if with_file else None)
     missing = [c for c in COMPARISON_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"comparison files lack columns {missing}")
     cols = [F.col(c).cast("string").alias(c) for c in COMPARISON_COLUMNS]
     if with_file:
-        cols.append(F.col("_metadata.file_path").alias("input_file"))
+        cols.append(F.col("input_file"))
     return raw.select(*cols)
 
 
@@ -66,10 +91,7 @@ def read_relation_exports(spark: SparkSession, path: str, header: bool = False,
 
     Header lines inside the data stay rows; their numbers read as null.
     """
-    df = read_csv(spark, path, header=header, schema=EXPORT_DDL)
-    if with_file:
-        df = df.withColumn("export_file", F.col("_metadata.file_path"))
-    return df
+    return read_csv(spark, path, header=header, schema=EXPORT_DDL, file_col="export_file" if with_file else None)
 
 
 def append_relations(relations: DataFrame, folder: str, header: bool = False) -> None:
