@@ -22,19 +22,24 @@ from variantgraph.session import checkpoint_root
 MAX_ROUNDS = 100
 
 
+def _by_hi(df: DataFrame) -> DataFrame:
+    """De-duplicated and hash-partitioned on ``hi``, so the next per-vertex aggregate and join
+    on ``hi`` need no further exchange (a checkpoint keeps the partitioning)."""
+    return df.repartition("hi").dropDuplicates(["hi", "lo"])
+
+
 def _star_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected simple edges as ``(hi, lo)`` with hi > lo."""
-    return (
+    return _by_hi(
         edges.where(F.col(src) != F.col(dst))
         .select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"))
-        .distinct()
     )
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     # Each vertex's least neighbour-or-self; every larger neighbour is re-linked to it.
     least = e.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
-    return e.join(least, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    return _by_hi(e.join(least, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     joined = e.join(least, "hi")
     leaves = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centres = least.select("hi", F.col("m").alias("lo"))
-    return leaves.unionByName(centres).distinct()
+    return _by_hi(leaves.unionByName(centres))
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -57,8 +62,8 @@ def _is_star_forest(e: DataFrame) -> bool:
 def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(id, component)``: every node id labelled with the least id of its weak component.
 
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (direction ignored).
-    Edge endpoints must be nodes. Raises if the rounds do not converge.
+    ``nodes`` has a column ``id``, each id once; ``edges`` has ``src`` and ``dst`` (direction
+    ignored). Edge endpoints must be nodes. Raises if the rounds do not converge.
     """
     checkpoint_root(nodes.sparkSession)
     e = _star_edges(edges).checkpoint(eager=True)
@@ -69,7 +74,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return nodes.select("id").distinct().join(parent, "id", "left").select(
+    return nodes.select("id").join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
 

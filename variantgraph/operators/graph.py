@@ -20,6 +20,7 @@ from variantgraph.functions.labels import (
     SUBTYPING,
     is_not_none_type,
 )
+from variantgraph.session import checkpoint_root
 from variantgraph.sources.tables import exports_as_relations, usable_exports
 
 
@@ -33,6 +34,12 @@ class Graph:
     def with_edges(self, edges: DataFrame) -> "Graph":
         return Graph(self.vertices, edges)
 
+    def checkpointed(self) -> "Graph":
+        """The same graph with both tables written to the shared checkpoint folder, so that
+        iterative operators and the joins after them read them instead of recomputing them."""
+        checkpoint_root(self.vertices.sparkSession)
+        return Graph(self.vertices.checkpoint(eager=True), self.edges.checkpoint(eager=True))
+
 
 def graph_from_tables(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per vertex id: repeated ids keep their least (program, class), nulls lowest;

@@ -75,12 +75,15 @@ def subgraph_summary(graph: Graph, labels: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- variability
 
 
-def class_profile(graph: Graph, component_edges: DataFrame | None = None) -> DataFrame:
+def class_profile(graph: Graph, component_edges: DataFrame | None = None,
+                  labels: DataFrame | None = None) -> DataFrame:
     """Per vertex: program, class, component, colours of the component and typed degrees.
 
-    Components run over ``component_edges`` (default: all edges); degrees count all edges.
+    Components run over ``component_edges`` (default: all edges) unless ``labels`` are given;
+    degrees count all edges.
     """
-    labels = component_labels(graph.vertices, graph.edges if component_edges is None else component_edges)
+    if labels is None:
+        labels = component_labels(graph.vertices, graph.edges if component_edges is None else component_edges)
     colours = labels.join(graph.vertices, "id").groupBy("component").agg(
         F.count_distinct("program").alias("colors")
     )
@@ -127,13 +130,21 @@ def variability_from_profile(
     )
 
 
-def variability_degree(graph: Graph, m: int = 2, none_connects: bool = False) -> DataFrame:
+def typed_component_labels(graph: Graph) -> DataFrame:
+    """Component labels over the edges not typed exactly 'none'."""
+    return component_labels(graph.vertices, graph.edges.where(is_not_none_type("type")))
+
+
+def variability_degree(graph: Graph, m: int = 2, none_connects: bool = False,
+                       labels: DataFrame | None = None) -> DataFrame:
     """Per program of the graph: k, pv, sv, ov, psv.
 
-    Components run over edges not typed exactly 'none', unless ``none_connects``.
+    Components run over edges not typed exactly 'none', unless ``none_connects``; precomputed
+    ``labels`` may be passed instead.
     """
-    comp_edges = graph.edges if none_connects else graph.edges.where(is_not_none_type("type"))
-    return variability_from_profile(class_profile(graph, comp_edges), m)
+    if labels is None:
+        labels = component_labels(graph.vertices, graph.edges) if none_connects else typed_component_labels(graph)
+    return variability_from_profile(class_profile(graph, labels=labels), m)
 
 
 def variability_by_min_span(graph: Graph, spans: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
@@ -167,11 +178,12 @@ def component_scores(graph: Graph, labels: DataFrame) -> DataFrame:
     )
 
 
-def m_color_components(graph: Graph, m: int = 2) -> DataFrame:
+def m_color_components(graph: Graph, m: int = 2, labels: DataFrame | None = None) -> DataFrame:
     """Every class whose component (over non-'none' edges) spans at least ``m`` programs,
     with the component's name and scores."""
     typed = graph.edges.where(is_not_none_type("type"))
-    labels = component_labels(graph.vertices, typed)
+    if labels is None:
+        labels = component_labels(graph.vertices, typed)
     scores = component_scores(graph.with_edges(typed), labels).where(F.col("m_color") >= m)
     return (
         graph.vertices.join(labels, "id")
@@ -191,8 +203,9 @@ def rank_by_similarity(qualifying: DataFrame) -> DataFrame:
 def variability_report_rows(graph: Graph, m: int = 2) -> DataFrame:
     """One row per (program, qualifying class) with the program's degrees and the class's
     component scores and rank; a program without qualifying classes gets one row of nulls."""
-    degrees = variability_degree(graph, m)
-    qualifying = m_color_components(graph, m)
+    labels = typed_component_labels(graph)
+    degrees = variability_degree(graph, m, labels=labels)
+    qualifying = m_color_components(graph, m, labels=labels)
     ranked = rank_by_similarity(qualifying).join(
         qualifying.select("program", "class", "m_color"), ["program", "class"]
     )

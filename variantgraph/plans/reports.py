@@ -47,6 +47,16 @@ def _class_graph(spark: SparkSession, data_dir: str) -> gr.Graph:
     return gr.class_graph(read_table(spark, data_dir, "class_vertices"), read_table(spark, data_dir, "class_edges"))
 
 
+def _stored_class_graph(spark: SparkSession, data_dir: str) -> gr.Graph:
+    """The class graph written once, for reports that read it many times."""
+    return _class_graph(spark, data_dir).checkpointed()
+
+
+def _relation_graph(spark: SparkSession, data_dir: str) -> gr.Graph:
+    """The relation graph of the exports, written once, for reports that read it many times."""
+    return gr.relation_graph(_exports(spark, data_dir)).checkpointed()
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "path_requests")
 
@@ -154,42 +164,42 @@ def relation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def m_color_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes whose component spans at least two programs, with the component's scores."""
-    return met.m_color_components(gr.relation_graph(_exports(spark, data_dir)), 2)
+    return met.m_color_components(_relation_graph(spark, data_dir), 2)
 
 
 def variability_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variability degrees per program; 'none' relations do not connect components."""
-    return met.variability_degree(gr.relation_graph(_exports(spark, data_dir)), 2)
+    return met.variability_degree(_relation_graph(spark, data_dir), 2)
 
 
 def variability_degree_all_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variability degrees per program; 'none' relations also connect components."""
-    return met.variability_degree(gr.relation_graph(_exports(spark, data_dir)), 2, none_connects=True)
+    return met.variability_degree(_relation_graph(spark, data_dir), 2, none_connects=True)
 
 
 def rank_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's qualifying classes ranked by their component's densities."""
-    return met.rank_by_similarity(met.m_color_components(gr.relation_graph(_exports(spark, data_dir)), 2))
+    return met.rank_by_similarity(met.m_color_components(_relation_graph(spark, data_dir), 2))
 
 
 def variability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per program: degrees and qualifying classes in rank order."""
-    return met.variability_report(gr.relation_graph(_exports(spark, data_dir)), 2)
+    return met.variability_report(_relation_graph(spark, data_dir), 2)
 
 
 def variability_by_min_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variability degrees for minimum spans 1 to 4."""
-    return met.variability_by_min_span(gr.relation_graph(_exports(spark, data_dir)), (1, 2, 3, 4))
+    return met.variability_by_min_span(_relation_graph(spark, data_dir), (1, 2, 3, 4))
 
 
 def specific_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-specific classes per program, with the reason."""
-    return met.specific_classes(gr.relation_graph(_exports(spark, data_dir)), 2)
+    return met.specific_classes(_relation_graph(spark, data_dir), 2)
 
 
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components counted by size and programs spanned."""
-    return met.component_size_distribution(gr.relation_graph(_exports(spark, data_dir)))
+    return met.component_size_distribution(_relation_graph(spark, data_dir))
 
 
 def program_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,11 +314,11 @@ def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the least id of its weak component."""
-    return comp.connected_components(_class_graph(spark, data_dir))
+    return comp.connected_components(_stored_class_graph(spark, data_dir))
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     return met.similarity_degree(g, comp.connected_components(g))
 
 
@@ -319,7 +329,7 @@ def edge_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per component, its distinct programs."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     return comp.component_sizes(g, comp.connected_components(g)).select(
         F.col("component").alias("group_id"), "m_color"
     )
@@ -337,20 +347,20 @@ def similarity_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgraph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per component, the text listing of its edges."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     return met.subgraph_summary(g, comp.connected_components(g))
 
 
 def component_of_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested start vertex, its component's label and size."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     seeds = _requests(spark, data_dir).select(F.col("src_id").alias("seed"))
     return comp.component_of_vertex(g, comp.connected_components(g), seeds)
 
 
 def component_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the components whose label is a requested target id."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     wanted = _requests(spark, data_dir).where(F.col("dst_id").isNotNull()).select(F.col("dst_id").alias("label"))
     return comp.component_by_id(comp.connected_components(g), wanted)
 
@@ -363,56 +373,56 @@ def ego_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_connected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per program, whether its induced subgraph is weakly connected."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     labels = comp.component_labels(g.vertices, comp.edges_within_groups(g, "program"))
     return comp.is_connected(g, labels, "program")
 
 
 def bfs_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hop distances from each request's start within its hop limit."""
-    return trav.bfs_distances(_class_graph(spark, data_dir), _requests(spark, data_dir))
+    return trav.bfs_distances(_stored_class_graph(spark, data_dir), _requests(spark, data_dir))
 
 
 def bfs_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breadth-first visiting order from each request's start within its hop limit."""
-    return trav.bfs_order(_class_graph(spark, data_dir), _requests(spark, data_dir))
+    return trav.bfs_order(_stored_class_graph(spark, data_dir), _requests(spark, data_dir))
 
 
 def shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least shortest directed path per request with a target."""
-    return trav.shortest_path(_class_graph(spark, data_dir), _requests(spark, data_dir))
+    return trav.shortest_path(_stored_class_graph(spark, data_dir), _requests(spark, data_dir))
 
 
 def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
     """All maximal cliques of the class graph."""
-    return mine.maximal_cliques(_class_graph(spark, data_dir))
+    return mine.maximal_cliques(_stored_class_graph(spark, data_dir))
 
 
 def maximum_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest maximal cliques of the class graph."""
-    return mine.maximum_cliques(mine.maximal_cliques(_class_graph(spark, data_dir)))
+    return mine.maximum_cliques(mine.maximal_cliques(_stored_class_graph(spark, data_dir)))
 
 
 def mutual_neighbor_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linked pair, shared neighbours and the weight floor(1000 / (common + 1))."""
-    return mine.mutual_neighbor_weight(_class_graph(spark, data_dir))
+    return mine.mutual_neighbor_weight(_stored_class_graph(spark, data_dir))
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vertex, triangles of typed relations containing it."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     return mine.triangle_count(g, g.edges.where(F.col("type").isin(PARAMETRIC, SUBTYPING, OVERLOADING_TYPE)))
 
 
 def connected_subgraphs(spark: SparkSession, data_dir: str, max_size: int = 3) -> DataFrame:
     """Connected induced subgraphs of two to ``max_size`` vertices, scored like components."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     return mine.score_sets(g, mine.connected_sets(g, max_size=max_size))
 
 
 def variability_given_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variability per program of the numeric-id class graph, 'none' edges removed."""
-    g = _class_graph(spark, data_dir)
+    g = _stored_class_graph(spark, data_dir)
     profile = met.class_profile(g, g.edges.where(~F.col("type").eqNullSafe(F.lit(NO_RELATION))))
     named = profile.where(F.col("program").isNotNull())
     return met.variability_from_profile(named, 2, alone_at_most_one=True)

@@ -8,4 +8,4 @@ WITH vv AS (
 )
 SELECT e.src, e.dst, e.type, (SELECT count(*) FROM vv) AS n_vertices
 FROM class_edges e JOIN vv a ON a.id = e.src JOIN vv b ON b.id = e.dst
-WHERE (e.type IS NULL OR e.type <> 'none') AND a.program = 'P03' AND b.program = 'P06'
+WHERE (e.type IS NULL OR e.type IS DISTINCT FROM 'none') AND a.program = 'P03' AND b.program = 'P06'

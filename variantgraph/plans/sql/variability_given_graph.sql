@@ -6,7 +6,7 @@ WITH RECURSIVE vv AS (
   SELECT id, NULL, NULL FROM (SELECT src AS id FROM class_edges UNION SELECT dst FROM class_edges)
   WHERE id NOT IN (SELECT id FROM class_vertices)
 ), ce AS (
-  SELECT src AS x, dst AS y FROM class_edges WHERE type IS NULL OR type <> 'none' UNION SELECT dst, src FROM class_edges WHERE type IS NULL OR type <> 'none'
+  SELECT src AS x, dst AS y FROM class_edges WHERE type IS NULL OR type IS DISTINCT FROM 'none' UNION SELECT dst, src FROM class_edges WHERE type IS NULL OR type IS DISTINCT FROM 'none'
 ), r(id, c) AS (
   SELECT id, id FROM vv UNION SELECT r.id, ce.y FROM r JOIN ce ON r.c = ce.x
 ), lab AS (SELECT id, min(c) AS component FROM r GROUP BY id),
