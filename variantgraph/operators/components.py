@@ -22,24 +22,25 @@ from variantgraph.session import checkpoint_root
 MAX_ROUNDS = 100
 
 
-def _by_hi(df: DataFrame) -> DataFrame:
-    """De-duplicated and hash-partitioned on ``hi``, so the next per-vertex aggregate and join
-    on ``hi`` need no further exchange (a checkpoint keeps the partitioning)."""
-    return df.repartition("hi").dropDuplicates(["hi", "lo"])
-
-
 def _star_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected simple edges as ``(hi, lo)`` with hi > lo."""
-    return _by_hi(
+    return (
         edges.where(F.col(src) != F.col(dst))
         .select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"))
+        .distinct()
     )
 
 
+# Both steps de-duplicate on the whole pair, so a hub's edges spread over all tasks; the
+# per-vertex minima are map-side combined, and the joins on a hub key are split by adaptive
+# skew handling. Keeping the edges partitioned on one end would save an exchange per step but
+# put every edge of a hub into one task.
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     # Each vertex's least neighbour-or-self; every larger neighbour is re-linked to it.
     least = e.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
-    return _by_hi(e.join(least, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")))
+    return e.join(least, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     joined = e.join(least, "hi")
     leaves = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centres = least.select("hi", F.col("m").alias("lo"))
-    return _by_hi(leaves.unionByName(centres))
+    return leaves.unionByName(centres).distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
