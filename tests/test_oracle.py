@@ -1,4 +1,4 @@
-"""Reports against their reference SQL, run by DuckDB over the same tables.
+"""Reports against SQL stating what they return, run by DuckDB over the same tables.
 
 The odd tables carry nulls, repeated rows and repeated keys; the smallest regular tables are
 checked too.
@@ -19,5 +19,5 @@ REPORT_NAMES = [n for n in SQL_NAMES if hasattr(reports, n)]
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_report_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    ok, message = compare(getattr(reports, name)(spark, data_dir), data_dir, reports.reference_sql(name))
+    ok, message = compare(getattr(reports, name)(spark, data_dir), data_dir, reports.expected_sql(name))
     assert ok, message

@@ -236,3 +236,28 @@ def component_size_distribution(graph: Graph) -> DataFrame:
     """How many components (over non-'none' edges) have each (k, m_color)."""
     labels = component_labels(graph.vertices, graph.edges.where(is_not_none_type("type")))
     return component_sizes(graph, labels).groupBy("k", "m_color").agg(F.count("*").alias("n_components"))
+
+
+def program_overlap(graph: Graph) -> DataFrame:
+    """Per ordered program pair with a typed relation: how many classes of each side take part
+    in a typed (not 'none') relation to the other side, and that count as a share of the side's
+    classes. Shows how much of one product is reused by, or specialised in, another."""
+    typed = graph.edges.where(is_not_none_type("type"))
+    names = graph.vertices.select("id", "program")
+    ends = (
+        typed.join(names.select(F.col("id").alias("src"), F.col("program").alias("program1")), "src")
+        .join(names.select(F.col("id").alias("dst"), F.col("program").alias("program2")), "dst")
+    )
+    pairs = ends.groupBy("program1", "program2").agg(
+        F.count_distinct("src").alias("n_classes1"),
+        F.count_distinct("dst").alias("n_classes2"),
+        F.count("*").alias("n_relations"),
+    )
+    sizes = names.groupBy("program").agg(F.count("*").alias("k"))
+    k1 = sizes.select(F.col("program").alias("program1"), F.col("k").alias("k1"))
+    k2 = sizes.select(F.col("program").alias("program2"), F.col("k").alias("k2"))
+    return pairs.join(k1, "program1").join(k2, "program2").select(
+        "program1", "program2", "n_relations", "n_classes1", "n_classes2",
+        (F.col("n_classes1") / F.col("k1")).alias("share1"),
+        (F.col("n_classes2") / F.col("k2")).alias("share2"),
+    )

@@ -30,7 +30,7 @@ PROGRAM_LISTED = "P05"
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what report ``name`` returns, over tables registered as views."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
@@ -202,6 +202,11 @@ def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return met.component_size_distribution(_relation_graph(spark, data_dir))
 
 
+def program_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ordered program pair, classes of each side in typed relations to the other."""
+    return met.program_overlap(_relation_graph(spark, data_dir))
+
+
 def program_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relations of each type per ordered program pair in the exports."""
     usable = usable_exports(_exports(spark, data_dir))
