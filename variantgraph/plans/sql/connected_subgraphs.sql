@@ -1,0 +1,32 @@
+WITH vv AS (
+  SELECT id, program, class FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY program NULLS FIRST, class NULLS FIRST) AS rn
+    FROM class_vertices) WHERE rn = 1
+  UNION ALL
+  SELECT id, NULL, NULL FROM (SELECT src AS id FROM class_edges UNION SELECT dst FROM class_edges)
+  WHERE id NOT IN (SELECT id FROM class_vertices)
+), te AS (
+  SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM class_edges WHERE src <> dst
+), adj AS (SELECT a AS x, b AS y FROM te UNION ALL SELECT b, a FROM te),
+sets AS (
+  SELECT [a, b] AS members FROM te
+  UNION
+  SELECT list_sort([p.x, p.y, q.y]) FROM adj p JOIN adj q ON q.x = p.x AND p.y < q.y
+), mem AS (SELECT members, unnest(members) AS id FROM sets),
+sz AS (SELECT members, count(*) AS k, count(DISTINCT vv.program) AS m_color FROM mem JOIN vv USING (id) GROUP BY members),
+ec AS (
+  SELECT mem.members,
+         count(*) FILTER (WHERE e.type = 'parametric') AS np,
+         count(*) FILTER (WHERE e.type = 'subtyping') AS nsub,
+         count(*) FILTER (WHERE e.type = 'overloading') AS nov,
+         count(*) FILTER (WHERE e.type = 'none') AS nno
+  FROM mem JOIN class_edges e ON e.src = mem.id
+  WHERE list_contains(mem.members, e.dst)
+  GROUP BY mem.members
+)
+SELECT sz.members, sz.k, sz.m_color,
+       2.0::DOUBLE * coalesce(np, 0) / (k * (k - 1)) AS ps,
+       2.0::DOUBLE * coalesce(nsub, 0) / (k * (k - 1)) AS ss,
+       2.0::DOUBLE * coalesce(nov, 0) / (k * (k - 1)) AS os,
+       2.0::DOUBLE * coalesce(nno, 0) / (k * (k - 1)) AS ns
+FROM sz LEFT JOIN ec USING (members)
