@@ -261,3 +261,33 @@ def program_overlap(graph: Graph) -> DataFrame:
         (F.col("n_classes1") / F.col("k1")).alias("share1"),
         (F.col("n_classes2") / F.col("k2")).alias("share2"),
     )
+
+
+def class_spread(graph: Graph) -> DataFrame:
+    """Per class name: the programs holding it, the programs where it takes part in a typed
+    relation to the same class name in another program, and the number of such relations.
+    Class names held and linked across many programs are the product line's shared core."""
+    typed = graph.edges.where(is_not_none_type("type"))
+    names = graph.vertices.select("id", "program", "class")
+    same_name = (
+        typed.join(names.select(F.col("id").alias("src"), F.col("program").alias("p1"), F.col("class").alias("c1")), "src")
+        .join(names.select(F.col("id").alias("dst"), F.col("program").alias("p2"), F.col("class").alias("c2")), "dst")
+        .where((F.col("c1") == F.col("c2")) & (F.col("p1") != F.col("p2")))
+    )
+    linked = same_name.select(
+        F.col("c1").alias("class"),
+        F.explode(F.array(F.struct(F.col("p1").alias("program"), F.lit(1).alias("r")),
+                          F.struct(F.col("p2").alias("program"), F.lit(0).alias("r")))).alias("_e"),
+    ).groupBy("class").agg(
+        F.count_distinct("_e.program").alias("n_linked_programs"),
+        F.sum("_e.r").cast("long").alias("n_relations"),
+    )
+    held = names.where(F.col("class").isNotNull()).groupBy("class").agg(
+        F.count_distinct("program").alias("n_programs")
+    )
+    zero = F.lit(0).cast("long")
+    return held.join(linked, "class", "left").select(
+        "class", "n_programs",
+        F.coalesce("n_linked_programs", zero).alias("n_linked_programs"),
+        F.coalesce("n_relations", zero).alias("n_relations"),
+    )

@@ -207,6 +207,11 @@ def program_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.program_overlap(_relation_graph(spark, data_dir))
 
 
+def class_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class name, the programs holding it and those linking it by typed relations."""
+    return met.class_spread(_relation_graph(spark, data_dir))
+
+
 def program_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relations of each type per ordered program pair in the exports."""
     usable = usable_exports(_exports(spark, data_dir))
