@@ -19,5 +19,7 @@ REPORT_NAMES = [n for n in SQL_NAMES if hasattr(reports, n)]
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_report_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     ok, message = compare(getattr(reports, name)(spark, data_dir), data_dir, reports.expected_sql(name))
     assert ok, message

@@ -32,9 +32,10 @@ def test_csv_round_trip_keeps_null_empty_blanks_and_quotes(spark):
     assert got == want
 
 
-def test_schema_read_keeps_first_row_and_stray_headers(spark):
-    folder = scratch_path(spark, "parts")
+def test_schema_read_keeps_first_row_and_stray_headers(spark, tmp_path):
+    folder = str(tmp_path / "parts")
     os.makedirs(folder)
+    # A made-up part file: one data row, then a header line appended by mistake.
     with open(f"{folder}/part-0.csv", "w") as fh:
         fh.write("P1,P2,A,B,1,0,0,0,0,1.0,0.0,0.0,1.0,parametric\n")
         fh.write("prog1,prog2,class1,class2,use,over,ext,ref,ref_ext,parametric,subtyping,overloading,total,type\n")
