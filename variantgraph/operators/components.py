@@ -67,7 +67,8 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
     ignored). Edge endpoints must be nodes. Raises if the rounds do not converge.
     """
     checkpoint_root(nodes.sparkSession)
-    e = _star_edges(edges).checkpoint(eager=True)
+    # The first round reads the edges directly; every round's result is written.
+    e = _star_edges(edges)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
