@@ -148,3 +148,11 @@ def test_parallel_edges_count_in_densities(spark):
     g = make_graph(spark, [(1, "a", "x"), (2, "b", "x")], [(1, 2, "parametric"), (2, 1, "parametric")])
     r = met.similarity_degree(g, comp.connected_components(g)).collect()[0]
     assert r.ps == 2.0
+
+
+def test_components_without_usable_edges(spark):
+    g = make_graph(spark, [(1, "a", "x"), (2, "b", "y")], [(1, 1, "none")])
+    assert sorted(tuple(r) for r in comp.connected_components(g).collect()) == [(1, 1), (2, 2)]
+    g2 = make_graph(spark, [(1, "a", "x"), (2, "b", "y")], [(1, 2, "none")])
+    typed = g2.edges.where(F.col("type") == "parametric")
+    assert sorted(tuple(r) for r in comp.connected_components(g2, typed).collect()) == [(1, 1), (2, 2)]
