@@ -106,3 +106,22 @@ def test_threshold_sweep_counts_every_pair_once_per_threshold(spark):
     for r in out:
         per_t[r.threshold] = per_t.get(r.threshold, 0) + r.n_relations
     assert per_t == {0.5: 5, 0.6: 5, 0.7: 5, 0.8: 5, 0.9: 5}
+
+
+def test_comparison_validation_counts(spark):
+    from datetime import datetime, timezone
+
+    cols = ", ".join(f"{c} string" for c in COMPARISON_COLUMNS) + ", source_file string, compared_at timestamp"
+    t1, t2 = datetime(2026, 2, 1, tzinfo=timezone.utc), datetime(2026, 2, 3, tzinfo=timezone.utc)
+
+    def row(program1, result, at, name="f1"):
+        rec = {c: None for c in COMPARISON_COLUMNS}
+        rec.update(class1="A", program1=program1, class2="B", program2="P2", result=result)
+        return tuple(rec[c] for c in COMPARISON_COLUMNS) + (name, at)
+
+    rows = [row("P1", "USE", t1)] * 3 + [row(None, "NULL", t2), row("P1", "use ", t1), row("P1", None, t1, "f2")]
+    out = {r.source_file: r for r in rel.comparison_validation(spark.createDataFrame(rows, cols)).collect()}
+    f1 = out["f1"]
+    assert (f1.n_rows, f1.n_null_key, f1.n_no_match, f1.n_unknown_label, f1.n_repeated) == (5, 1, 1, 1, 2)
+    assert f1.first_at == t1.replace(tzinfo=None) and f1.last_at == t2.replace(tzinfo=None)
+    assert (out["f2"].n_rows, out["f2"].n_no_match, out["f2"].n_repeated) == (1, 1, 0)
