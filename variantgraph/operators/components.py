@@ -6,7 +6,8 @@ round until every component is a star around its least id; that needs O(log^2 n)
 the graph's diameter as label propagation would. Each round is a few aggregations and joins
 on the edge table, and is checkpointed into the session's shared checkpoint folder so lineage
 stays short and a lost executor only repeats the current round. A hub with many neighbours is
-a skewed join key; partial aggregation and adaptive skew-join splitting absorb it.
+a skewed join key: its minimum is partially aggregated, and its join is one that adaptive
+execution can split (see ``skew``).
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from variantgraph.functions.ids import nullable_key_id
 from variantgraph.operators.graph import Graph
 from variantgraph.operators.ordering import number_rows
+from variantgraph.operators.skew import rekeyed
 from variantgraph.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def _star_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected simple edges as ``(hi, lo)`` with hi > lo."""
@@ -40,13 +40,13 @@ def _star_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
 def _large_star(e: DataFrame) -> DataFrame:
     # Each vertex's least neighbour-or-self; every larger neighbour is re-linked to it.
     least = e.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
-    return e.join(least, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    return e.join(rekeyed(least, "lo"), "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Each vertex and its smaller neighbours are linked to the least of them.
     least = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = e.join(least, "hi")
+    joined = e.join(rekeyed(least, "hi"), "hi")
     leaves = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centres = least.select("hi", F.col("m").alias("lo"))
     return leaves.unionByName(centres).distinct()
@@ -60,21 +60,17 @@ def _is_star_forest(e: DataFrame) -> bool:
     return several.unionByName(chained).isEmpty()
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: every node id labelled with the least id of its weak component.
 
     ``nodes`` has a column ``id``, each id once; ``edges`` has ``src`` and ``dst`` (direction
-    ignored). Edge endpoints must be nodes. Raises if the rounds do not converge.
+    ignored). Edge endpoints must be nodes. Rounds go on until every component is a star.
     """
     checkpoint_root(nodes.sparkSession)
     # The first round reads the edges directly; every round's result is written.
-    e = _star_edges(edges)
-    for _ in range(max_rounds):
+    e = _small_star(_large_star(_star_edges(edges))).checkpoint(eager=True)
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return nodes.select("id").join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
