@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.llm import contamination, line_frequency, mixing, simhash, virtual_slots
+from variantgraph.llm import contamination, line_frequency, mixing, repeated_passages, simhash, virtual_slots
 
 SHARDS = 24
 
@@ -47,3 +47,9 @@ def virtual_slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 400 bytes that occurs twice is removed."""
+    found = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
