@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.llm import contamination, line_frequency, mixing, repeated_passages, simhash, virtual_slots
+from variantgraph.llm import contamination, line_frequency, mixing, repeated_passages, simhash, toxicity, virtual_slots
+from variantgraph.llm.text import id_remainder
 
 SHARDS = 24
 
@@ -53,3 +54,13 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every passage of 400 bytes that occurs twice is removed."""
     found = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a third of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit(docs, labels.where(id_remainder("doc_id", 3) != 1))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
