@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.llm import contamination, line_frequency, mixing, repeated_passages, simhash, toxicity, virtual_slots
+from variantgraph.llm import contamination, line_frequency, mixing, repeated_passages, simhash, suffix_tree, toxicity, virtual_slots
 from variantgraph.llm.text import id_remainder
+from variantgraph.session import written
 
 SHARDS = 24
 
@@ -64,3 +65,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every text by a suffix tree and by its single words, learnt from six sevenths of them."""
+    docs, training = _table(spark, data_dir, "documents"), id_remainder("doc_id", 7) != 2
+    counts = written(suffix_tree.word_counts(docs.where(training)), "word-counts")
+    tree = suffix_tree.learn(docs.where(training), counts)
+    return suffix_tree.score_texts(docs, counts, tree).withColumn("held_out", id_remainder("doc_id", 7) == 2)
