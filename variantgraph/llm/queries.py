@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.llm import contamination, line_frequency, mixing, repeated_passages, simhash, suffix_tree, toxicity, virtual_slots
+from variantgraph.llm import contamination, line_frequency, main_text, mixing, repeated_passages, simhash, suffix_tree, toxicity, virtual_slots
 from variantgraph.llm.text import id_remainder
 from variantgraph.session import written
 
@@ -73,3 +73,8 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = written(suffix_tree.word_counts(docs.where(training)), "word-counts")
     tree = suffix_tree.learn(docs.where(training), counts)
     return suffix_tree.score_texts(docs, counts, tree).withColumn("held_out", id_remainder("doc_id", 7) == 2)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
