@@ -10,7 +10,8 @@ times the space of the texts. So strings are compared by hash, and as few as pos
    inside of every shared passage.
 3. What is left are runs at the edges of shared passages. Their windows are compared in blocks:
    if the bytes common to a block's windows are unique, so are the windows; if all bytes of the
-   block are repeated, so are the windows. Only blocks that hold an edge are compared by window.
+   block are repeated, so are the windows. Only blocks that hold an edge are cut into smaller ones,
+   down to single windows.
 
 Every comparison is a count per hash over all documents, so a passage in a third of all texts is
 combined before it is shuffled, and no group meets in one task.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ from variantgraph.llm.windows import GRAM, prefix_hashes, runs, stretch_hashes,
 from variantgraph.operators.skew import rekeyed
 from variantgraph.session import written
 
-BLOCK = 32
+BLOCKS = (32, 4, 1)  # windows in a block, from the first comparison to the last
 Spans = list[tuple[int, int]]
 
 
@@ -171,12 +173,14 @@ def remove_repeated(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     asked_texts = texts.where("asked is not null").select("key", "text", "asked")
     schema = f"key long, first long, answer boolean, run binary, wanted {wanted_type}"
     open_runs = written(map_rows(asked_texts, schema, stretches), "open-runs")
-    by_block, left = _compare_blocks(open_runs, length, BLOCK)
-    again = left.groupBy("key", "first").agg(F.collect_list(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("n")).alias("b"))).alias("wanted"))
-    by_window, _ = _compare_blocks(
-        open_runs.drop("wanted").join(again, ["key", "first"]).select(*open_runs.columns), length, 1
-    )
-    edges = by_block.unionByName(by_window).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
+    repeated_edges, part = [], open_runs
+    for size in BLOCKS:
+        found, left = _compare_blocks(part, length, size)
+        repeated_edges.append(found)
+        wanted = F.collect_list(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("n")).alias("b")))
+        again = left.groupBy("key", "first").agg(wanted.alias("wanted"))
+        part = open_runs.drop("wanted").join(again, ["key", "first"]).select(*open_runs.columns)
+    edges = reduce(DataFrame.unionByName, repeated_edges).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
 
     def second_pass(found: Iterator[tuple]) -> Iterable[tuple]:
         for key, text, inside, edge in found:
