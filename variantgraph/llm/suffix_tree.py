@@ -137,7 +137,7 @@ class Vocabulary(dict):
         return found
 
     def trim(self) -> None:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.__init__(self.words)
 
 
@@ -192,7 +192,7 @@ def _frequent_stretches(docs: DataFrame, tree: SuffixTree, previous: Table, leng
                 at = np.flatnonzero(both)
                 held.append(np.stack([hashes[at - i] for i in range(length + 1)]))
                 waiting += len(at)
-                if waiting > 4_000_000:
+                if waiting > 1_000_000:
                     yield from summed()
                     held, waiting = [], 0
         if held:
