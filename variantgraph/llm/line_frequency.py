@@ -150,7 +150,9 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     judged = judge_documents(docs, id_col=id_col, text_col=text_col, **rules).where("kept")
     kept = written(judged.groupBy("key").agg(F.first("common").alias("_common")), "kept-documents")
-    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(kept.withColumnRenamed("key", "_key"), "_key")
+    # What is kept grows with the documents, so both sides are shuffled at every size.
+    kept = kept.withColumnRenamed("key", "_key").hint("merge")
+    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(kept, "_key")
     lines = F.filter(
         F.split(text_col, "\n"), lambda x: ~F.coalesce(F.array_contains("_common", line_hash_column(x)), F.lit(False))
     )

@@ -195,6 +195,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     taken = mix_sources(docs, id_col=id_col, text_col=text_col, **options).where("copies > 0")
     copies = written(taken.groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies")), "mix-copies")
-    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(copies, "_key")
+    # The copies grow with the documents, so both sides are shuffled at every size.
+    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(copies.hint("merge"), "_key")
     times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
     return joined.select(*docs.columns, times).drop("_copy")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from variantgraph.llm.text import map_rows
 from variantgraph.operators.components import component_labels
+from variantgraph.operators.skew import rekeyed
 from variantgraph.session import checkpoint_root, written
 
 BITS = 64
@@ -250,7 +251,7 @@ def near_duplicates(
     labels = component_labels(linked, links).withColumnRenamed("id", "fp")
     placed = kinds.join(labels, "fp", "left").select("fp", "least", F.coalesce("component", "fp").alias("component"))
     named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = placed.join(named, "component").select("fp", "component_id").checkpoint()
+    groups = placed.join(rekeyed(named, "component"), "component").select("fp", "component_id").checkpoint()
     return marked.join(groups, "fp").select(id_col, "fp", "component_id")
 
 
@@ -264,4 +265,5 @@ def one_per_group(
     """
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
     kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(written(kept, "kept-documents"), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    # What is kept grows with the documents, so both sides are shuffled at every size.
+    return docs.join(written(kept, "kept-documents").hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
