@@ -113,11 +113,14 @@ def shifted(words: np.ndarray, by: int) -> np.ndarray:
 
 
 class Vocabulary(dict):
-    """Numbers words as they come; ``hashes`` and ``root`` hold what is known of each."""
+    """Numbers words as they come; ``hashes`` and ``root`` hold what is known of each.
 
-    def __init__(self, words: Table):
+    ``trim`` starts anew once there are over ``most`` words, so memory stays bounded.
+    """
+
+    def __init__(self, words: Table, most: int = 300_000):
         super().__init__()
-        self.words, self.new = words, []
+        self.words, self.most, self.new = words, most, []
         self.hashes, self.root, self.common = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, bool)
 
     def __missing__(self, word: bytes) -> int:
@@ -137,8 +140,9 @@ class Vocabulary(dict):
         return found
 
     def trim(self) -> None:
-        if len(self) > 300_000:
-            self.__init__(self.words)
+        if len(self) > self.most:
+            self.clear()
+            self.__init__(self.words, self.most)
 
 
 def _sequences(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
