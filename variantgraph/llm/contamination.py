@@ -41,7 +41,7 @@ def least_distance(item: str, text: str, most: int) -> tuple[int, int]:
         places[c] = places.get(c, 0) | 1 << i
     full, last = (1 << m) - 1, 1 << (m - 1)
     up, down, distance = full, 0, m
-    best, end = most + 1, 0
+    best, end = min(m, most + 1), 0
     for i, c in enumerate(text):
         equal = places.get(c, 0)
         vertical = equal | down

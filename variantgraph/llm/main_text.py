@@ -122,6 +122,8 @@ def dense_stretches(lengths: list[int], surge: int) -> list[tuple[int, int]]:
         surged = surged or total >= surge
         if not total and start is not None:
             if surged:
+                while not lengths[start]:  # the window saw the text before it began
+                    start += 1
                 stretches.append((start, i))
             start = None
     return stretches

@@ -122,6 +122,7 @@ class Vocabulary(dict):
         super().__init__()
         self.words, self.most, self.new = words, most, []
         self.hashes, self.root, self.common = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, bool)
+        self.place = np.zeros(0, np.int32)  # in the table of common words
 
     def __missing__(self, word: bytes) -> int:
         self[word] = n = len(self)
@@ -136,6 +137,7 @@ class Vocabulary(dict):
             self.hashes = np.concatenate([self.hashes, hashes])
             self.root = np.concatenate([self.root, root])
             self.common = np.concatenate([self.common, common])
+            self.place = np.concatenate([self.place, np.searchsorted(self.words.keys, hashes).astype(np.int32)])
             self.new = []
         return found
 
@@ -160,7 +162,7 @@ def _before(lengths: np.ndarray) -> np.ndarray:
 
 
 def _frequent_stretches(docs: DataFrame, tree: SuffixTree, previous: Table, length: int, least: int, text_col: str) -> dict[str, np.ndarray]:
-    """Stretches of ``length`` + 1 words that occur ``least`` times or more, with their words.
+    """Stretches of ``length`` + 1 words that occur ``least`` times or more: word hashes, latest first, and ``n``.
 
     Both shorter stretches inside one must be as frequent, so only those found before are extended.
     """
@@ -170,15 +172,15 @@ def _frequent_stretches(docs: DataFrame, tree: SuffixTree, previous: Table, leng
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_known, frequent = sent.value
         vocabulary = Vocabulary(words_known)
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         waiting = 0
 
         def summed() -> Iterator[pa.RecordBatch]:
-            rows = np.concatenate(held, axis=1)
-            _, first, n = np.unique(_stretch_hash(rows), return_index=True, return_counts=True)
+            places = np.concatenate([p for _, p in held], axis=1)
+            _, first, n = np.unique(np.concatenate([h for h, _ in held]), return_index=True, return_counts=True)
             for start in range(0, len(first), 1 << 16):
                 part = slice(start, start + (1 << 16))
-                columns = {w: rows[i, first[part]].view(np.int64) for i, w in enumerate(names)}
+                columns = {w: places[i, first[part]] for i, w in enumerate(names)}
                 yield pa.RecordBatch.from_pydict(columns | {"n": n[part]})
 
         for batch in batches:
@@ -194,7 +196,9 @@ def _frequent_stretches(docs: DataFrame, tree: SuffixTree, previous: Table, leng
                     short = frequent.find(stretch)[0] & (before >= length - 1)
                 both = short & np.concatenate([[False], short[:-1]]) & (before >= length)
                 at = np.flatnonzero(both)
-                held.append(np.stack([hashes[at - i] for i in range(length + 1)]))
+                places = vocabulary.place[number]
+                stretch = _stretch_hash(np.stack([hashes[at - i] for i in range(length + 1)]))
+                held.append((stretch, np.stack([places[at - i] for i in range(length + 1)])))
                 waiting += len(at)
                 if waiting > 1_000_000:
                     yield from summed()
@@ -202,10 +206,11 @@ def _frequent_stretches(docs: DataFrame, tree: SuffixTree, previous: Table, leng
         if held:
             yield from summed()
 
-    schema = ", ".join(f"{w} long" for w in names) + ", n long"
+    # All words in a frequent stretch are common, so their places in that table name them shortly.
+    schema = ", ".join(f"{w} int" for w in names) + ", n long"
     counted = docs.select(text_col).mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
     found = counted.where(F.col("n") >= least).toPandas()
-    return {c: found[c].to_numpy(np.int64) for c in found.columns}
+    return {w: tree.words.keys[found[w].to_numpy(np.int64)] for w in names} | {"n": found["n"].to_numpy(np.int64)}
 
 
 def _stretch_hash(rows: np.ndarray) -> np.ndarray:
@@ -235,7 +240,7 @@ def learn(
         found = _frequent_stretches(docs, tree, occurs, length, least, text_col)
         if not len(found["n"]):
             break
-        rows = np.stack([found[f"w{i}"].view(np.uint64) for i in range(length + 1)])
+        rows = np.stack([found[f"w{i}"] for i in range(length + 1)])
         context, stretch = _stretch_hash(rows[1:]), _stretch_hash(rows)
         likely = (found["n"] - 0.5) / np.maximum(occurs.find(context)[1], found["n"])
         shorter = 10 ** _last_log10(tree, rows)
