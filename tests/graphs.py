@@ -10,13 +10,16 @@ def make_graph(spark, vertices, edges) -> Graph:
     return class_graph(spark.createDataFrame(vertices, VERTEX_DDL), spark.createDataFrame(edges, EDGE_DDL))
 
 
-# The three-program graph of the worked example: classes of p1, p2 and p3.
-THREE_PROGRAMS_V = [(3, "p1", "c11"), (7, "p1", "c12"), (9, "p1", "c13"), (5, "p2", "c21"), (2, "p2", "c22"), (8, "p3", "c31")]
-THREE_PROGRAMS_E = [(3, 2, "parametric"), (3, 5, "parametric"), (9, 5, "overloading"), (8, 7, "none"), (2, 9, "subtyping")]
-
-# A five-vertex path, every vertex in its own program.
-PATH_V = [(2, "a", "x"), (3, "b", "x"), (5, "c", "x"), (7, "d", "x"), (8, "e", "x")]
-PATH_E = [(3, 2, "parametric"), (8, 3, "parametric"), (2, 5, "overloading"), (8, 7, "subtyping")]
+# Three small shops: a ring of four typed relations over all of them, a pair linked by 'none' only,
+# and a class on its own.
+THREE_PROGRAMS_V = [(11, "p1", "Cart"), (12, "p1", "Log"), (13, "p2", "Cart"), (14, "p2", "Order"),
+                    (15, "p3", "Bill"), (16, "p3", "Log"), (17, "p1", "Main")]
+THREE_PROGRAMS_E = [(11, 13, "parametric"), (13, 14, "subtyping"), (14, 15, "parametric"), (11, 15, "overloading"),
+                    (12, 16, "none")]
+
+# A path 31 - 34 - 32 - 35, every vertex in its own program.
+PATH_V = [(31, "k", "Item"), (32, "l", "Item"), (34, "m", "Item"), (35, "n", "Item")]
+PATH_E = [(31, 34, "parametric"), (34, 32, "parametric"), (32, 35, "subtyping")]
 
 # Two triangles sharing an edge, a pendant edge and an isolated vertex.
 CLIQUES_V = [(i, "p", f"c{i}") for i in range(1, 7)]

@@ -26,24 +26,25 @@ def approx(x):
 
 def test_components_and_scores(spark, three):
     labels = comp.connected_components(three)
-    assert {r.id: r.component for r in labels.collect()} == {2: 2, 3: 2, 5: 2, 9: 2, 7: 7, 8: 7}
+    assert {r.id: r.component for r in labels.collect()} == {11: 11, 13: 11, 14: 11, 15: 11, 12: 12, 16: 12, 17: 17}
     scores = {r.group_id: r for r in met.similarity_degree(three, labels).collect()}
-    big = scores[2]
-    assert (big.k, big.m_color) == (4, 2)
+    big = scores[11]
+    assert (big.k, big.m_color) == (4, 3)
     assert (big.ps, big.ss, big.os, big.ns) == (approx(1 / 3), approx(1 / 6), approx(1 / 6), 0.0)
-    assert (scores[7].k, scores[7].ns) == (2, 1.0)
+    assert (scores[12].k, scores[12].ns) == (2, 1.0)
     typed = typed_only(three)
     alone = {r.group_id: r for r in met.similarity_degree(typed, comp.connected_components(typed)).collect()}
-    assert alone[7].k == 1 and alone[7].ps is None and alone[8].ns is None
+    assert alone[12].k == 1 and alone[12].ps is None and alone[16].ns is None
 
 
 @pytest.mark.parametrize(
     "none_connects, m, expected",
     [
-        (False, 2, {"p1": (3, 2 / 3, 1 / 3, 1 / 3, 1 / 3), "p2": (2, 1, 1 / 2, 1 / 2, 0), "p3": (1, 0, 0, 0, 1)}),
-        (True, 2, {"p1": (3, 2 / 3, 1 / 3, 1 / 3, 1 / 3), "p3": (1, 0, 0, 0, 1)}),
-        (False, 3, {"p1": (3, 0, 0, 0, 1 / 3)}),
-        (True, 3, {"p1": (3, 0, 0, 0, 0)}),
+        (False, 2, {"p1": (3, 1 / 3, 0, 1 / 3, 2 / 3), "p2": (2, 1, 1, 0, 0), "p3": (2, 1 / 2, 0, 1 / 2, 1 / 2)}),
+        (True, 2, {"p1": (3, 1 / 3, 0, 1 / 3, 2 / 3), "p3": (2, 1 / 2, 0, 1 / 2, 1 / 2)}),
+        (False, 3, {"p1": (3, 1 / 3, 0, 1 / 3, 2 / 3), "p2": (2, 1, 1, 0, 0)}),
+        (True, 3, {"p1": (3, 1 / 3, 0, 1 / 3, 1 / 3), "p3": (2, 1 / 2, 0, 1 / 2, 0)}),
+        (False, 4, {"p1": (3, 0, 0, 0, 2 / 3), "p2": (2, 0, 0, 0, 0)}),
     ],
 )
 def test_variability(spark, three, none_connects, m, expected):
@@ -56,27 +57,27 @@ def test_variability(spark, three, none_connects, m, expected):
 def test_rank_by_similarity(spark, three):
     ranked = met.rank_by_similarity(met.m_color_components(three, 2)).orderBy("program", "rank").collect()
     assert [(r.program, r["class"], r.rank) for r in ranked] == [
-        ("p1", "c11", 1), ("p1", "c13", 2), ("p2", "c21", 1), ("p2", "c22", 2),
+        ("p1", "Cart", 1), ("p2", "Cart", 1), ("p2", "Order", 2), ("p3", "Bill", 1),
     ]
     report = {r.program: list(r.classes) for r in met.variability_report(three, 2).collect()}
-    assert report == {"p1": ["c11", "c13"], "p2": ["c21", "c22"], "p3": []}
+    assert report == {"p1": ["Cart"], "p2": ["Cart", "Order"], "p3": ["Bill"]}
 
 
 def test_component_helpers(spark, three):
     labels = comp.connected_components(three)
-    seeds = spark.createDataFrame([(9,), (42,)], "seed long")
+    seeds = spark.createDataFrame([(14,), (42,)], "seed long")
     out = comp.component_of_vertex(three, labels, seeds).collect()
-    assert [(r.seed, r.component, r.n_vertices, r.n_edges) for r in out] == [(9, 2, 4, 4)]
-    wanted = spark.createDataFrame([(2,), (3,)], "label long")
-    assert sorted(r.id for r in comp.component_by_id(labels, wanted).collect()) == [2, 3, 5, 9]
-    ego = comp.ego_network(three, spark.createDataFrame([(3,)], "seed long")).collect()[0]
+    assert [(r.seed, r.component, r.n_vertices, r.n_edges) for r in out] == [(14, 11, 4, 4)]
+    wanted = spark.createDataFrame([(11,), (13,)], "label long")
+    assert sorted(r.id for r in comp.component_by_id(labels, wanted).collect()) == [11, 13, 14, 15]
+    ego = comp.ego_network(three, spark.createDataFrame([(11,)], "seed long")).collect()[0]
     assert (ego.n_members, ego.n_edges) == (3, 2)
 
 
 def test_is_connected_per_group(spark, three):
     g = three
     grouped = g.with_edges(g.edges)
-    v = g.vertices.withColumn("program", F.when(F.col("id").isin(2, 3, 5, 9), "A").when(F.col("id") == 7, "B").otherwise("C"))
+    v = g.vertices.withColumn("program", F.when(F.col("id").isin(11, 13, 14, 15), "A").when(F.col("id") == 12, "B").otherwise("C"))
     g2 = gr.Graph(v, grouped.edges)
     labels = comp.component_labels(v, comp.edges_within_groups(g2, "program"))
     out = {r.program: r.connected for r in comp.is_connected(g2, labels, "program").collect()}
@@ -84,15 +85,15 @@ def test_is_connected_per_group(spark, three):
 
 
 def test_bfs_and_paths(spark, three):
-    req = spark.createDataFrame([(1, 3, None, 5), (2, 3, None, 1), (3, 3, 9, None), (4, 5, 3, None), (5, 4, 3, None)],
+    req = spark.createDataFrame([(1, 11, None, 5), (2, 11, None, 1), (3, 11, 14, None), (4, 15, 11, None), (5, 40, 11, None)],
                                 "request_id long, src_id long, dst_id long, max_hops int")
     dist = {(r.request_id, r.id): r.dist for r in trav.bfs_distances(three, req).collect()}
-    assert {k: v for k, v in dist.items() if k[0] == 1} == {(1, 3): 0, (1, 2): 1, (1, 5): 1, (1, 9): 2}
-    assert {k for k in dist if k[0] == 2} == {(2, 3), (2, 2), (2, 5)}
+    assert {k: v for k, v in dist.items() if k[0] == 1} == {(1, 11): 0, (1, 13): 1, (1, 15): 1, (1, 14): 2}
+    assert {k for k in dist if k[0] == 2} == {(2, 11), (2, 13), (2, 15)}
     order = [r.id for r in trav.bfs_order(three, req).where("request_id = 1").orderBy("pos").collect()]
-    assert order == [3, 2, 5, 9]
+    assert order == [11, 13, 15, 14]
     paths = {r.request_id: list(r.path) for r in trav.shortest_path(three, req).collect()}
-    assert paths == {3: [3, 2, 9], 4: [], 5: []}
+    assert paths == {3: [11, 13, 14], 4: [], 5: []}
 
 
 def test_connected_sets_of_example(spark, three):
@@ -102,11 +103,11 @@ def test_connected_sets_of_example(spark, three):
 def test_connected_sets_of_path(spark):
     g = make_graph(spark, PATH_V, PATH_E)
     scored = {tuple(r.members): r for r in mine.score_sets(g, mine.connected_sets(g)).collect()}
-    assert len(scored) == 10
-    r = scored[(2, 3, 5, 7, 8)]
-    assert (r.k, r.m_color, r.ps, r.ss, r.os, r.ns) == (5, 5, approx(1 / 5), approx(1 / 10), approx(1 / 10), 0.0)
-    assert scored[(2, 3, 8)].ps == approx(2 / 3)
-    assert (2, 5, 8) not in scored
+    assert len(scored) == 6
+    r = scored[(31, 32, 34, 35)]
+    assert (r.k, r.m_color, r.ps, r.ss, r.os, r.ns) == (4, 4, approx(1 / 3), approx(1 / 6), 0.0, 0.0)
+    assert scored[(31, 32, 34)].ps == approx(2 / 3)
+    assert (31, 32, 35) not in scored
 
 
 def test_cliques(spark):
@@ -123,8 +124,8 @@ def test_cliques(spark):
     assert tri == {1: 1, 2: 2, 3: 2, 4: 1, 5: 0, 6: 0}
 
 
-def test_example_graph_cliques_are_its_edges(spark, three):
-    assert mine.maximal_cliques(three).count() == 5
+def test_example_graph_cliques_are_its_edges_and_lone_vertex(spark, three):
+    assert mine.maximal_cliques(three).count() == 6
 
 
 def test_subsets(spark):
@@ -138,10 +139,11 @@ def test_subsets(spark):
     assert got == [(), (1,), (1,), (1, 1)]
 
 
-def test_subset_generator_refuses_large_groups(spark):
-    groups = spark.createDataFrame([("g", list(range(30)))], "key string, items array<int>")
-    with pytest.raises(Exception, match="refuses"):
-        mine.subsets_all(groups, "key", "items", max_items=20).count()
+def test_subsets_of_a_large_group(spark):
+    groups = spark.createDataFrame([("g", list(range(30))), ("h", [4])], "key string, items array<int>")
+    assert sorted(tuple(r.subset) for r in mine.subsets_all(groups.where("key = 'h'"), "key", "items").collect()) == [(), (4,)]
+    pairs = groups.select("key", F.explode("items").alias("item"))
+    assert mine.subsets_up_to(pairs, "key", "item", 2).where("key = 'g'").count() == 30 + 30 * 29 // 2
 
 
 def test_parallel_edges_count_in_densities(spark):

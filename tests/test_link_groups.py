@@ -14,10 +14,9 @@ def links(spark, tokens):
 @pytest.mark.parametrize(
     "tokens, expected",
     [
-        ("ac bf ag ch bj df ek ii lh", {1: "a,c,g,h,l", 2: "b,d,f,j", 3: "e,k", 4: "i"}),
-        ("af ag _a bc ba bh bj b_ b_ bg ck cb dl df dg dm da d_ da ec eb e_",
-         {1: "NULL,a,b,c,d,e,f,g,h,j,k,l,m"}),
-        ("aa bb ca cb cc", {1: "a,b,c"}),
+        ("pq rs tq uu vs wx", {1: "p,q,t", 2: "r,s,v", 3: "u", 4: "w,x"}),
+        ("hm h_ nh kh hh kh ab", {1: "NULL,h,k,m,n", 2: "a,b"}),
+        ("yy zy zz", {1: "y,z"}),
     ],
 )
 def test_link_groups(spark, tokens, expected):

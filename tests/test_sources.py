@@ -12,7 +12,8 @@ from variantgraph.operators import relations as rel
 from variantgraph.session import scratch_path
 from variantgraph.sources import csv as csvio
 from variantgraph.sources.gexf import gexf_elements, write_gexf
-from variantgraph.sources.tables import EXPORT_DDL, RELATION_DDL
+from variantgraph.sources.csv import read_comparisons_inferred, read_comparisons_text
+from variantgraph.sources.tables import COMPARISON_COLUMNS, EXPORT_DDL, RELATION_DDL
 
 
 def test_csv_round_trip_keeps_null_empty_blanks_and_quotes(spark):
@@ -66,7 +67,7 @@ def test_gexf_is_valid_xml_with_escaped_labels(spark):
     write_gexf(g, folder)
     part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
     root = ET.parse(f"{folder}/{part}").getroot()
-    ns = {"g": "http://gexf.net/1.2"}
+    ns = {"g": "http://www.gexf.net/1.2draft"}
     labels = {n.get("label") for n in root.iterfind(".//g:node", ns)}
     assert labels == {'(P1,List<A&"B">)', "(P2,x>y)"}
     edges = root.findall(".//g:edge", ns)
@@ -91,3 +92,16 @@ def test_approx_distinct_within_five_percent(spark, data_root):
     assert set(approx) == set(exact)
     for p, n in exact.items():
         assert abs(approx[p] - n) <= 0.05 * n
+
+
+def test_files_with_other_column_orders_bind_by_name(spark, tmp_path):
+    # Made-up tool output: the second file has its columns in reverse order.
+    row = {c: c.upper() for c in COMPARISON_COLUMNS}
+    for name, order in (("a.csv", COMPARISON_COLUMNS), ("b.csv", COMPARISON_COLUMNS[::-1])):
+        (tmp_path / name).write_text(",".join(order) + "\n" + ",".join(row[c] for c in order) + "\n")
+    for read in (read_comparisons_text(spark, str(tmp_path)), read_comparisons_inferred(spark, str(tmp_path))):
+        assert [r.asDict()["program1"] for r in read.collect()] == ["PROGRAM1"] * 2
+        assert read.select(*COMPARISON_COLUMNS).distinct().count() == 1
+    (tmp_path / "c.csv").write_text("method1,class1\nx,y\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        read_comparisons_text(spark, str(tmp_path))

@@ -5,8 +5,8 @@ undirected graph with vertices ordered by (degree, id) and each edge pointing to
 end: a vertex then has at most about sqrt(2m) later neighbours, so no array holds a hub's
 whole neighbourhood and wedge joins stay O(m^1.5) (Chiba and Nishizeki, 1985).
 
-Subset generators are exponential by nature; they refuse groups above a size bound with an
-error instead of returning part of the answer.
+Subsets and connected sets are exponential in number by nature; they are produced as rows, so a
+large answer takes time and disk, not the memory of one task.
 """
 
 from __future__ import annotations
@@ -17,49 +17,39 @@ from pyspark.sql import functions as F
 from variantgraph.operators.graph import Graph
 from variantgraph.session import checkpoint_root
 
-MAX_SUBSET_ITEMS = 24
-
 
 # ---------------------------------------------------------------- subsets
 
 
-def _items_guard(items: Column, max_items: int) -> Column:
-    return F.when(F.size(items) <= max_items, items).otherwise(
-        F.raise_error(F.concat(F.lit("subset generator refuses a group above "), F.lit(str(max_items)), F.lit(" items")))
-    )
-
-
-def _all_masks() -> Column:
-    # The largest mask of the group's items: 2^n - 1.
-    return F.pow(F.lit(2), F.size("_i")).cast("long") - 1
+def _selections(groups: DataFrame, key: str, items: Column) -> DataFrame:
+    """``(key, _s)``: every selection of each group's items, in their order.
 
-
-def _masked(items: Column, mask: Column) -> Column:
-    return F.filter(items, lambda x, i: F.bit_get(mask, i.cast("int")) == 1)
+    Items are added one by one: each step yields every selection without and with the next item,
+    as rows, so no row ever holds more than one selection.
+    """
+    listed = groups.select(key, items.alias("_i"))
+    longest = listed.agg(F.max(F.size("_i"))).first()[0] or 0
+    rows = listed.withColumn("_s", F.array().cast(listed.schema["_i"].dataType))
+    for i in range(longest):
+        both = F.array("_s", F.concat("_s", F.array(F.get("_i", F.lit(i)))))
+        rows = rows.select(key, "_i", F.explode(F.when(F.size("_i") > i, both).otherwise(F.array("_s"))).alias("_s"))
+    return rows.select(key, "_s")
 
 
-def subsets_all(groups: DataFrame, key: str, items: str, max_items: int = MAX_SUBSET_ITEMS) -> DataFrame:
+def subsets_all(groups: DataFrame, key: str, items: str) -> DataFrame:
     """Every subset of each group's distinct items, the empty one included: ``(key, subset)``."""
-    g = groups.select(key, _items_guard(F.array_sort(F.array_distinct(items)), max_items).alias("_i"))
-    masks = g.select(key, "_i", F.explode(F.sequence(F.lit(0).cast("long"), _all_masks())).alias("_m"))
-    return masks.select(key, _masked(F.col("_i"), F.col("_m")).alias("subset"))
+    return _selections(groups, key, F.array_sort(F.array_distinct(items))).withColumnRenamed("_s", "subset")
 
 
-def subsets_at_least(groups: DataFrame, key: str, items: str, min_size: int = 2,
-                     max_items: int = MAX_SUBSET_ITEMS) -> DataFrame:
+def subsets_at_least(groups: DataFrame, key: str, items: str, min_size: int = 2) -> DataFrame:
     """Subsets of each group's distinct items with at least ``min_size`` elements."""
-    g = groups.select(key, _items_guard(F.array_sort(F.array_distinct(items)), max_items).alias("_i"))
-    masks = g.select(key, "_i", F.explode(F.sequence(F.lit(0).cast("long"), _all_masks())).alias("_m"))
-    return masks.where(F.bit_count("_m") >= min_size).select(key, _masked(F.col("_i"), F.col("_m")).alias("subset"))
+    return subsets_all(groups, key, items).where(F.size("subset") >= min_size)
 
 
-def subsequences(groups: DataFrame, key: str, items: str, reverse: bool = False,
-                 max_items: int = MAX_SUBSET_ITEMS) -> DataFrame:
+def subsequences(groups: DataFrame, key: str, items: str, reverse: bool = False) -> DataFrame:
     """Every subsequence by position of each group's item list; repeats are kept."""
-    g = groups.select(key, _items_guard(F.col(items), max_items).alias("_i"))
-    masks = g.select(key, "_i", F.explode(F.sequence(F.lit(0).cast("long"), _all_masks())).alias("_m"))
-    sub = _masked(F.col("_i"), F.col("_m"))
-    return masks.select(key, (F.reverse(sub) if reverse else sub).alias("subsequence"))
+    found = _selections(groups, key, F.col(items))
+    return found.select(key, (F.reverse("_s") if reverse else F.col("_s")).alias("subsequence"))
 
 
 def subsets_up_to(pairs: DataFrame, key: str, item: str, length: int = 2) -> DataFrame:
@@ -152,7 +142,7 @@ def mutual_neighbor_weight(graph: Graph) -> DataFrame:
 # ---------------------------------------------------------------- cliques
 
 
-def maximal_cliques(graph: Graph, max_rounds: int = 10_000) -> DataFrame:
+def maximal_cliques(graph: Graph) -> DataFrame:
     """All maximal cliques of the simple undirected graph: ``(members, size)``.
 
     Each clique is searched from its earliest member v in (degree, id) order, inside v's
@@ -184,9 +174,7 @@ def maximal_cliques(graph: Graph, max_rounds: int = 10_000) -> DataFrame:
     ).checkpoint(eager=True)
     candidates = states.where(F.size("P") == 0).select("seed", "R")
     active = states.where(F.size("P") > 0)
-    for _ in range(max_rounds):
-        if active.isEmpty():
-            break
+    while not active.isEmpty():
         # Pivot: the member of P with most neighbours in P (ties by id).
         exploded = active.select("seed", "R", "P", F.explode("P").alias("w"))
         scored = exploded.join(local, ["seed", "w"], "left").select(
@@ -209,8 +197,6 @@ def maximal_cliques(graph: Graph, max_rounds: int = 10_000) -> DataFrame:
         ).checkpoint(eager=True)
         candidates = candidates.unionByName(children.where(F.size("P") == 0).select("seed", "R"))
         active = children.where(F.size("P") > 0)
-    else:
-        raise RuntimeError(f"clique search did not finish in {max_rounds} rounds")
     cand = candidates.select(F.array_sort("R").alias("members")).distinct().checkpoint(eager=True)
     return _keep_maximal(cand, pairs, deg)
 
@@ -248,15 +234,13 @@ def maximum_cliques(cliques: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- connected sets
 
 
-def connected_sets(graph: Graph, max_size: int | None = None, max_rows: int = 50_000_000,
-                   max_rounds: int = 10_000) -> DataFrame:
+def connected_sets(graph: Graph, max_size: int | None = None) -> DataFrame:
     """Every vertex set of two or more whose induced subgraph is weakly connected:
     ``(members)`` as sorted id arrays.
 
     Sets grow by one neighbour of a member per round, so only connected sets are formed.
-    The number of such sets is exponential in general; ``max_size`` bounds the set size as part
-    of the question asked, and the search raises if a level exceeds ``max_rows`` rather than
-    return a partial answer.
+    The number of such sets is exponential in general; ``max_size`` bounds the set size where
+    that is part of the question asked.
     """
     checkpoint_root(graph.vertices.sparkSession)
     pairs = simple_undirected(graph.edges)
@@ -266,9 +250,7 @@ def connected_sets(graph: Graph, max_size: int | None = None, max_rows: int = 50
     level = pairs.select(F.array("a", "b").alias("members")).checkpoint(eager=True)
     out = level
     size = 2
-    for _ in range(max_rounds):
-        if max_size is not None and size >= max_size:
-            break
+    while max_size is None or size < max_size:
         grown = (
             level.select("members", F.explode("members").alias("x"))
             .join(both, "x")
@@ -277,16 +259,11 @@ def connected_sets(graph: Graph, max_size: int | None = None, max_rows: int = 50
             .distinct()
             .checkpoint(eager=True)
         )
-        n = grown.count()
-        if n == 0:
+        if grown.isEmpty():
             break
-        if n > max_rows:
-            raise RuntimeError(f"connected sets of size {size + 1} exceed the row budget of {max_rows}")
         out = out.unionByName(grown)
         level = grown
         size += 1
-    else:
-        raise RuntimeError(f"connected set search did not finish in {max_rounds} rounds")
     return out
 
 

@@ -424,12 +424,6 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine.triangle_count(g, g.edges.where(F.col("type").isin(PARAMETRIC, SUBTYPING, OVERLOADING_TYPE)))
 
 
-def connected_subgraphs(spark: SparkSession, data_dir: str, max_size: int = 3) -> DataFrame:
-    """Connected induced subgraphs of two to ``max_size`` vertices, scored like components."""
-    g = _stored_class_graph(spark, data_dir)
-    return mine.score_sets(g, mine.connected_sets(g, max_size=max_size))
-
-
 def variability_given_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variability per program of the numeric-id class graph, 'none' edges removed."""
     g = _stored_class_graph(spark, data_dir)

@@ -8,6 +8,9 @@ which would change class names ending in a blank).
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -36,7 +39,7 @@ def write_csv(df: DataFrame, path: str, header: bool, mode: str = "errorifexists
     df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: bool, schema: str | StructType | None = None,
+def read_csv(spark: SparkSession, path: str | list[str], header: bool, schema: str | StructType | None = None,
              infer: bool = False, sampling_ratio: float = 1.0, recursive: bool = False,
              file_col: str | None = None) -> DataFrame:
     """Read comma CSV written by :func:`write_csv` (or a tool using the same conventions);
@@ -67,23 +70,43 @@ def read_csv(spark: SparkSession, path: str, header: bool, schema: str | StructT
     return df.select(*cols)
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files under ``path``, sub-folders included, by the columns their first line names."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+    )
+    found: dict[tuple[str, ...], list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        columns = next(csv.reader([r["header"].lstrip("\ufeff")]), [])
+        found.setdefault(tuple(c.strip() for c in columns), []).append(r["file"])
+    return found
+
+
+def _read_by_header(spark: SparkSession, path: str, needed: list[str], **options) -> DataFrame:
+    """Comparison files read each with its own order of columns; extra columns are left out."""
+    parts = []
+    for columns, files in files_by_header(spark, path).items():
+        missing = [c for c in needed if c not in columns]
+        if missing:
+            raise ValueError(f"comparison files lack columns {missing}: {files[:5]}")
+        names = [*needed, *(["input_file"] if options.get("file_col") else [])]
+        parts.append(read_csv(spark, files, header=True, **options).select(*names))
+    if not parts:
+        raise ValueError(f"no comparison files in {path}")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_comparisons_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Comparison CSV files with a header: columns bound by header name, types inferred
+    """Comparison CSV files with a header: columns bound by each file's header, types inferred
     from the data (the scores become double; 'NaN' reads as NaN, an empty field as null)."""
-    return read_csv(spark, path, header=True, infer=True, sampling_ratio=sampling_ratio)
+    return _read_by_header(spark, path, COMPARISON_COLUMNS, infer=True, sampling_ratio=sampling_ratio)
 
 
 def read_comparisons_text(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
-    """Comparison CSV files with a header, as the 17 declared text columns bound by name,
-    plus the file each row came from."""
-    raw = read_csv(spark, path, header=True, recursive=True, file_col="input_file" if with_file else None)
-    missing = [c for c in COMPARISON_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"comparison files lack columns {missing}")
-    cols = [F.col(c).cast("string").alias(c) for c in COMPARISON_COLUMNS]
-    if with_file:
-        cols.append(F.col("input_file"))
-    return raw.select(*cols)
+    """Comparison CSV files with a header, as the 17 declared text columns bound by each file's
+    header, plus the file each row came from. A file that lacks a column fails the read by name."""
+    return _read_by_header(spark, path, COMPARISON_COLUMNS, file_col="input_file" if with_file else None)
 
 
 def read_relation_exports(spark: SparkSession, path: str, header: bool = False, with_file: bool = True) -> DataFrame:

@@ -16,7 +16,7 @@ from variantgraph.operators.graph import Graph
 
 _HEAD = [
     '<?xml version="1.0" encoding="UTF-8"?>',
-    '<gexf xmlns="http://gexf.net/1.2" version="1.2">',
+    '<gexf xmlns="http://www.gexf.net/1.2draft" version="1.2">',
     '  <graph mode="static" defaultedgetype="directed">',
     "    <nodes>",
 ]
