@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from variantgraph.functions.ids import nullable_key_id
 from variantgraph.operators.graph import Graph
+from variantgraph.operators.mining import oriented
 from variantgraph.operators.ordering import number_rows
 from variantgraph.operators.skew import rekeyed
 from variantgraph.session import checkpoint_root
@@ -92,7 +93,7 @@ def component_sizes(graph: Graph, labels: DataFrame) -> DataFrame:
 def component_edge_counts(graph: Graph, labels: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Per component: its edges, by type. Both ends of an edge share a label, so one join."""
     e = graph.edges if edges is None else edges
-    placed = e.join(labels.withColumnRenamed("id", "src"), "src")
+    placed = e.join(rekeyed(labels.withColumnRenamed("id", "src"), "src"), "src")
     return placed.groupBy("component").agg(
         F.count("*").alias("n_edges"),
         F.count_if(F.col("type") == F.lit("parametric")).alias("n_parametric"),
@@ -126,25 +127,29 @@ def component_by_id(labels: DataFrame, requested: DataFrame) -> DataFrame:
 def ego_network(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Per seed vertex: members (itself and its neighbours either way) and edges among them.
 
-    Membership is a table ``(seed, id)``; an edge is in a seed's network when both ends are,
-    which is two joins on ``(seed, end)`` and never a pairing of members.
+    Membership is a table ``(seed, id)``. Parallel edges are counted per vertex pair first, and each
+    pair looks up the seeds around its end with fewer neighbours, then whether the other end is a
+    member too. So the many edges of a hub never meet all seeds around that hub.
     """
     seed_ids = seeds.select(F.col("seed").alias("id")).distinct().join(graph.vertices.select("id"), "id", "left_semi")
     seed_ids = seed_ids.withColumnRenamed("id", "seed")
-    around = graph.edges.select(
-        F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
-                          F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("_p")
-    ).select("_p.a", "_p.b")
+    pairs = graph.edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.count("*").alias("n")
+    ).checkpoint(eager=True)
+    linked = pairs.where("a <> b")
+    around = linked.select("a", "b").unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
     members = (
         seed_ids.join(around, seed_ids["seed"] == around["a"]).select("seed", F.col("b").alias("id"))
         .unionByName(seed_ids.select("seed", F.col("seed").alias("id")))
-        .distinct()
+        .checkpoint(eager=True)
     )
     n_members = members.groupBy("seed").agg(F.count("*").alias("n_members"))
-    m_src = members.select("seed", F.col("id").alias("src"))
-    m_dst = members.select("seed", F.col("id").alias("dst"))
-    inside = graph.edges.join(m_src, "src").join(m_dst, ["seed", "dst"])
-    n_edges = inside.groupBy("seed").agg(F.count("*").alias("n_edges"))
+    forward, _ = oriented(linked)
+    near = members.select("seed", F.col("id").alias("u"))
+    half = forward.join(near, "u").select("seed", "v", "n")
+    inside = half.join(members.withColumnRenamed("id", "v"), ["seed", "v"]).select("seed", "n")
+    loops = pairs.where("a = b").join(near, F.col("a") == F.col("u")).select("seed", "n")
+    n_edges = inside.unionByName(loops).groupBy("seed").agg(F.sum("n").alias("n_edges"))
     return n_members.join(n_edges, "seed", "left").select(
         "seed", "n_members", F.coalesce("n_edges", F.lit(0).cast("long")).alias("n_edges")
     )

@@ -20,6 +20,7 @@ from variantgraph.functions.labels import (
     SUBTYPING,
     is_not_none_type,
 )
+from variantgraph.operators.skew import rekeyed
 from variantgraph.session import checkpoint_root
 from variantgraph.sources.tables import exports_as_relations, usable_exports
 
@@ -179,7 +180,7 @@ def triplets(graph: Graph) -> DataFrame:
     dst = graph.vertices.select(
         F.col("id").alias("dst"), F.col("program").alias("dst_program"), F.col("class").alias("dst_class")
     )
-    return graph.edges.join(src, "src", "left").join(dst, "dst", "left").select(
+    return graph.edges.join(rekeyed(src, "src"), "src", "left").join(rekeyed(dst, "dst"), "dst", "left").select(
         "src", "dst", "type", "src_program", "src_class", "dst_program", "dst_class"
     )
 
@@ -212,7 +213,7 @@ def typed_between(src_program: str, dst_program: str) -> Column:
 def subgraph_by_vertex(graph: Graph, condition: Column) -> Graph:
     """Induced subgraph: the vertices passing ``condition`` and edges with both ends among them."""
     kept = graph.vertices.where(condition)
-    ids = kept.select("id")
+    ids = rekeyed(kept.select("id"), "id")
     edges = graph.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
     )
@@ -288,7 +289,7 @@ def graph_integrity_check(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     per_id = vertices.groupBy("id").agg(
         F.min(F.struct("program", "class")).alias("_lo"), F.max(F.struct("program", "class")).alias("_hi")
     )
-    ids = vertices.select("id").distinct()
+    ids = rekeyed(vertices.select("id").distinct(), "id")
     dangling = (
         edges.join(ids.withColumnRenamed("id", "src").withColumn("_s", F.lit(1)), "src", "left")
         .join(ids.withColumnRenamed("id", "dst").withColumn("_d", F.lit(1)), "dst", "left")

@@ -26,6 +26,7 @@ from variantgraph.operators.components import (
 )
 from variantgraph.operators.graph import Graph, typed_degree_counts
 from variantgraph.operators.ordering import number_rows
+from variantgraph.operators.skew import rekeyed
 
 
 def density(n_edges: str, k: str = "k") -> Column:
@@ -91,7 +92,7 @@ def class_profile(graph: Graph, component_edges: DataFrame | None = None,
     zero = F.lit(0).cast("long")
     return (
         graph.vertices.join(labels, "id")
-        .join(colours, "component")
+        .join(rekeyed(colours, "component"), "component")
         .join(degrees, "id", "left")
         .select(
             "id", "program", "class", "component", "colors",
@@ -187,7 +188,7 @@ def m_color_components(graph: Graph, m: int = 2, labels: DataFrame | None = None
     scores = component_scores(graph.with_edges(typed), labels).where(F.col("m_color") >= m)
     return (
         graph.vertices.join(labels, "id")
-        .join(scores.withColumnRenamed("group_id", "component"), "component")
+        .join(rekeyed(scores.withColumnRenamed("group_id", "component"), "component"), "component")
         .select("program", "class", "comp_program", "comp_class", "k", "m_color", "ps", "ss", "os")
     )
 

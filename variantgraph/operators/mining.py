@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantgraph.operators.graph import Graph
+from variantgraph.operators.skew import rekeyed
 from variantgraph.session import checkpoint_root
 
 
@@ -84,17 +85,18 @@ def simple_undirected(edges: DataFrame) -> DataFrame:
 def oriented(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Orient simple pairs from the earlier to the later end in (degree, id) order.
 
-    Returns ``(forward(u, v), rank(id, deg))``.
+    Returns ``(forward(u, v), rank(id, deg))``; ``forward`` keeps further columns of ``pairs``.
     """
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     deg = ends.groupBy("id").agg(F.count("*").alias("deg"))
     da = deg.select(F.col("id").alias("a"), F.col("deg").alias("da"))
     db = deg.select(F.col("id").alias("b"), F.col("deg").alias("db"))
-    with_deg = pairs.join(da, "a").join(db, "b")
+    with_deg = pairs.join(rekeyed(da, "a"), "a").join(rekeyed(db, "b"), "b")
     a_first = F.struct("da", "a") < F.struct("db", "b")
     forward = with_deg.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
+        *[c for c in pairs.columns if c not in ("a", "b")],
     )
     return forward, deg
 
