@@ -9,17 +9,17 @@ import os
 import pytest
 
 from oracle_compare import compare
-from variantgraph.plans import reports
+from variantgraph.plans import jobs, reports
 
 SQL_NAMES = sorted(p[:-4] for p in os.listdir(reports.SQL_DIR) if p.endswith(".sql"))
-REPORT_NAMES = [n for n in SQL_NAMES if hasattr(reports, n)]
+RUNS = {n: getattr(reports, n, None) or getattr(jobs, f"{n}_on_tables") for n in SQL_NAMES}
 
 
-@pytest.mark.parametrize("name", REPORT_NAMES)
+@pytest.mark.parametrize("name", RUNS)
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_report_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
-    ok, message = compare(getattr(reports, name)(spark, data_dir), data_dir, reports.expected_sql(name))
+    ok, message = compare(RUNS[name](spark, data_dir), data_dir, reports.expected_sql(name))
     assert ok, message

@@ -292,3 +292,27 @@ def class_spread(graph: Graph) -> DataFrame:
         F.coalesce("n_linked_programs", zero).alias("n_linked_programs"),
         F.coalesce("n_relations", zero).alias("n_relations"),
     )
+
+
+def program_blocks(graph: Graph) -> DataFrame:
+    """``(id, program, class, component, programs)``: every class with the programs its component spans.
+
+    Components run over edges not typed exactly 'none'. A list holds each program once at most.
+    """
+    placed = graph.vertices.join(typed_component_labels(graph), "id")
+    spans = placed.groupBy("component").agg(F.array_sort(F.collect_set("program")).alias("programs"))
+    return placed.join(rekeyed(spans, "component"), "component").select("id", "program", "class", "component", "programs")
+
+
+def sharing_blocks(graph: Graph, blocks: DataFrame) -> DataFrame:
+    """Per set of programs: the components that span exactly these, their classes and typed edges.
+
+    ``blocks`` is the table of :func:`program_blocks`.
+    """
+    counts = component_edge_counts(graph, blocks.select("id", "component"))
+    kinds = ("n_parametric", "n_subtyping", "n_overloading")
+    families = blocks.groupBy("component", "programs").agg(F.count("*").alias("k")).join(counts, "component", "left")
+    return families.groupBy("programs").agg(
+        F.count("*").alias("n_families"), F.sum("k").alias("n_classes"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in kinds],
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from variantgraph.functions.labels import DEFAULT_THRESHOLD
 from variantgraph.operators import components as comp
+from variantgraph.operators import followup
 from variantgraph.operators import graph as gr
 from variantgraph.operators import metrics as met
 from variantgraph.operators import mining as mine
@@ -61,27 +62,32 @@ def _write_relations(relations: DataFrame, output: str) -> DataFrame:
 
 
 def class_relations_job(spark: SparkSession, input_path: str, output: str,
-                        threshold: float = DEFAULT_THRESHOLD, input_format: str = "csv") -> DataFrame:
+                        threshold: float = DEFAULT_THRESHOLD, input_format: str = "csv",
+                        subtyping_threshold: float | None = None, overloading_threshold: float | None = None) -> DataFrame:
     """Comparison files to the relation table of every ordered program pair.
 
+    ``threshold`` is for parametric relations; each of the others defaults to the one before it.
+
     Writes ``quarantine`` (rows with a null key, with their file), ``relations`` (CSV parts
     with a header) and ``relations_single`` (the same rows as one CSV file).
     """
     rows = read_comparisons(spark, input_path, input_format)
     rel.null_key_rows(rows).write.mode("errorifexists").parquet(f"{output}/quarantine")
-    relations = rel.class_relations(rel.keyed_rows(rows), threshold)
+    relations = rel.class_relations(rel.keyed_rows(rows), threshold, subtyping_threshold, overloading_threshold)
     return _write_relations(relations, output)
 
 
 def variability_job(spark: SparkSession, input_path: str, output: str, m: int = 2,
-                    threshold: float = DEFAULT_THRESHOLD, input_format: str = "csv") -> DataFrame:
+                    threshold: float = DEFAULT_THRESHOLD, input_format: str = "csv",
+                    subtyping_threshold: float | None = None, overloading_threshold: float | None = None) -> DataFrame:
     """Comparison files to per-program variability degrees.
 
     Writes the relation table as :func:`class_relations_job` does, then ``variability``
     (parquet): program, k, pv, sv, ov, psv, with components over non-'none' relations.
     """
-    relations = class_relations_job(spark, input_path, output, threshold, input_format)
-    result = met.variability_degree(gr.graph_of_relations(relations), m)
+    relations = class_relations_job(spark, input_path, output, threshold, input_format,
+                                    subtyping_threshold, overloading_threshold)
+    result = met.variability_degree(gr.graph_of_relations(relations).checkpointed(), m)
     result.write.mode("errorifexists").parquet(f"{output}/variability")
     return spark.read.parquet(f"{output}/variability")
 
@@ -127,7 +133,7 @@ def gexf_export(spark: SparkSession, input_path: str, output: str, input_format:
 def variability_report_job(spark: SparkSession, input_path: str, output: str, m: int = 2,
                            input_format: str = "csv") -> DataFrame:
     """Relation part files to the variability report: a row per program and qualifying class."""
-    graph = gr.relation_graph(read_exports(spark, input_path, input_format))
+    graph = gr.relation_graph(read_exports(spark, input_path, input_format)).checkpointed()
     met.variability_report_rows(graph, m).write.mode("errorifexists").parquet(f"{output}/report")
     return spark.read.parquet(f"{output}/report")
 
@@ -163,6 +169,43 @@ def connected_subgraph_scoring_job(spark: SparkSession, input_path: str, output:
     return spark.read.parquet(f"{output}/scores")
 
 
+def _stored(result: DataFrame, path: str) -> DataFrame:
+    result.write.mode("errorifexists").parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
+def comparison_validation_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """A comparison table to a fault ``report`` per tool file, and its null-key rows in ``quarantine``."""
+    rows = spark.read.parquet(input_path)
+    rel.null_key_rows(rows).write.mode("errorifexists").parquet(f"{output}/quarantine")
+    return _stored(rel.comparison_validation(rows), f"{output}/report")
+
+
+def relation_change_job(spark: SparkSession, input_path: str, earlier_path: str, output: str,
+                        threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Comparisons and earlier exports (both parquet) to ``changes``: relations added, removed or retyped."""
+    new = rel.class_relations(rel.keyed_rows(spark.read.parquet(input_path)), threshold)
+    earlier = exports_as_relations(usable_exports(spark.read.parquet(earlier_path)))
+    return _stored(followup.relation_changes(new, earlier), f"{output}/changes")
+
+
+def sharing_blocks_job(spark: SparkSession, input_path: str, output: str, input_format: str = "parquet") -> DataFrame:
+    """Exports to ``classes``, each with the programs that share its family, and ``blocks``, a row per such set."""
+    graph = gr.relation_graph(read_exports(spark, input_path, input_format)).checkpointed()
+    classes = _stored(met.program_blocks(graph), f"{output}/classes")
+    return _stored(met.sharing_blocks(graph, classes), f"{output}/blocks")
+
+
+def next_comparisons_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """A comparison table to ``pairs``: the classes to compare next."""
+    return _stored(followup.next_comparisons(spark.read.parquet(input_path)), f"{output}/pairs")
+
+
+def method_counterparts_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """A comparison table to ``counterparts``: each method's closest match in every other program."""
+    return _stored(followup.method_counterparts(spark.read.parquet(input_path)), f"{output}/counterparts")
+
+
 def append_relations_job(spark: SparkSession, relations: DataFrame, folder: str) -> DataFrame:
     """Append relation rows to a folder of headerless CSV parts, grouped by program pair, and
     return the folder's rows read back by position."""
@@ -199,3 +242,29 @@ def connected_subgraph_scoring_job_on_tables(spark: SparkSession, data_dir: str)
     return connected_subgraph_scoring_job(
         spark, f"{data_dir}/relation_exports.parquet", scratch_path(spark, "connected-sets")
     )
+
+
+def comparison_validation_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the comparisons table, writing the report and the rows set aside."""
+    return comparison_validation_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "validation"))
+
+
+def relation_change_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relations of the comparisons table held against the exports table."""
+    return relation_change_job(spark, f"{data_dir}/method_comparisons.parquet", f"{data_dir}/relation_exports.parquet",
+                               scratch_path(spark, "relation-changes"))
+
+
+def sharing_blocks_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks of programs that share classes, from the exports table."""
+    return sharing_blocks_job(spark, f"{data_dir}/relation_exports.parquet", scratch_path(spark, "sharing-blocks"))
+
+
+def next_comparisons_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class pairs to compare next, from the comparisons table."""
+    return next_comparisons_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "next-comparisons"))
+
+
+def method_counterparts_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closest counterparts of all methods, from the comparisons table."""
+    return method_counterparts_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "counterparts"))
