@@ -18,7 +18,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantgraph.llm.text import map_rows, row_key
+from variantgraph.llm.text import map_rows, row_key, unused_names
 from variantgraph.session import written
 
 SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -153,5 +153,6 @@ def _search(ids: dict[str, list], max_error: float):
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents in which no item is found; same columns."""
     found = benchmark_matches(docs, benchmark, id_col=id_col, text_col=text_col, **options)
-    hit = written(found.select(F.col("key").alias("_key")).distinct(), "benchmark-hits")
-    return docs.withColumn("_key", row_key(id_col, text_col)).join(hit, "_key", "left_anti").select(*docs.columns)
+    (key,) = unused_names(docs, "_key")
+    hit = written(found.select(F.col("key").alias(key)).distinct(), "benchmark-hits")
+    return docs.withColumn(key, row_key(id_col, text_col)).join(hit, key, "left_anti").select(*docs.columns)

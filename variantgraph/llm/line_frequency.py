@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantgraph.llm.text import map_rows, row_key
+from variantgraph.llm.text import map_rows, row_key, unused_names
 from variantgraph.operators.skew import rekeyed
 from variantgraph.session import written
 
@@ -149,17 +149,17 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_chars``, if there is one, is counted anew where lines went.
     """
     judged = judge_documents(docs, id_col=id_col, text_col=text_col, **rules).where("kept")
-    kept = written(judged.groupBy("key").agg(F.first("common").alias("_common")), "kept-documents")
+    key, common = unused_names(docs, "_key", "_common")
+    kept = written(judged.groupBy(F.col("key").alias(key)).agg(F.first("common").alias(common)), "kept-documents")
     # What is kept grows with the documents, so both sides are shuffled at every size.
-    kept = kept.withColumnRenamed("key", "_key").hint("merge")
-    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(kept, "_key")
+    joined = docs.withColumn(key, row_key(id_col, text_col)).join(kept.hint("merge"), key)
     lines = F.filter(
-        F.split(text_col, "\n"), lambda x: ~F.coalesce(F.array_contains("_common", line_hash_column(x)), F.lit(False))
+        F.split(text_col, "\n"), lambda x: ~F.coalesce(F.array_contains(common, line_hash_column(x)), F.lit(False))
     )
     joined = joined.withColumn(
-        text_col, F.when(F.col("_common").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
+        text_col, F.when(F.col(common).isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
     )
     if "n_chars" in docs.columns:
         count = F.char_length(text_col).cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_common").isNull(), F.col("n_chars")).otherwise(count))
+        joined = joined.withColumn("n_chars", F.when(F.col(common).isNull(), F.col("n_chars")).otherwise(count))
     return joined.select(*docs.columns)

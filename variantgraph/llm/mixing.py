@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from variantgraph.llm.text import row_key
+from variantgraph.llm.text import row_key, unused_names
 from variantgraph.operators.ordering import number_rows
 from variantgraph.session import written
 
@@ -194,8 +194,9 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows repeated with one id and text are taken equally often.
     """
     taken = mix_sources(docs, id_col=id_col, text_col=text_col, **options).where("copies > 0")
-    copies = written(taken.groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies")), "mix-copies")
+    key, times, copy = unused_names(docs, "_key", "_times", "_copy")
+    copies = written(taken.groupBy(F.col("key").alias(key)).agg(F.max("copies").alias(times)), "mix-copies")
     # The copies grow with the documents, so both sides are shuffled at every size.
-    joined = docs.withColumn("_key", row_key(id_col, text_col)).join(copies.hint("merge"), "_key")
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
-    return joined.select(*docs.columns, times).drop("_copy")
+    joined = docs.withColumn(key, row_key(id_col, text_col)).join(copies.hint("merge"), key)
+    numbers = F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))).alias(copy)
+    return joined.select(*docs.columns, numbers).drop(copy)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantgraph.llm.text import map_rows
+from variantgraph.llm.text import map_rows, row_key, unused_names
 from variantgraph.operators.components import component_labels
 from variantgraph.operators.skew import rekeyed
 from variantgraph.session import checkpoint_root, written
@@ -62,14 +62,15 @@ def _ones_per_bit(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, fp)`` for every row."""
+    """``(id_col, fp, key)`` for every row; ``key`` is its ``row_key``."""
 
     def rows(documents: Iterator[tuple]) -> Iterable[tuple]:
-        for key, text in documents:
-            yield key, fingerprint(text, shingle_words)
+        for doc, text, key in documents:
+            yield doc, fingerprint(text, shingle_words), key
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return map_rows(docs.select(id_col, text_col), f"`{id_col}` {kind}, fp long", rows)
+    source = docs.select(id_col, text_col, row_key(id_col, text_col).alias("key"))
+    return map_rows(source, f"`{id_col}` {kind}, fp long, key long", rows)
 
 
 # ------------------------------------------------------------------ partitions and thresholds
@@ -235,24 +236,26 @@ def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(id_col, fp, component_id)`` for every row: its fingerprint and its group's least id.
+    """``(id_col, fp, component_id, key, least_key)`` for every row: its fingerprint and its group's least id.
 
     Texts that are null, empty or without words have fingerprint 0 and are linked like others.
     Rows that share an id each get a result. A null id never names a group unless no row of
-    the group has an id; then ``component_id`` is null. An empty table gives no rows.
+    the group has an id; then ``component_id`` is null. ``key`` joins a result back to its row
+    (``row_key``), ``least_key`` is the least of the group. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
     # Written once: equal fingerprints (copies) are joined again below, and a written table can
     # be split there if one fingerprint holds many rows.
     marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    kinds = marked.groupBy("fp").agg(F.min(id_col).alias("least")).checkpoint()
+    kinds = marked.groupBy("fp").agg(F.min(id_col).alias("least"), F.min("key").alias("least_key")).checkpoint()
     links = near_links(kinds, max_bits).checkpoint()
     linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     labels = component_labels(linked, links).withColumnRenamed("id", "fp")
-    placed = kinds.join(labels, "fp", "left").select("fp", "least", F.coalesce("component", "fp").alias("component"))
-    named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = placed.join(rekeyed(named, "component"), "component").select("fp", "component_id").checkpoint()
-    return marked.join(groups, "fp").select(id_col, "fp", "component_id")
+    placed = kinds.join(labels, "fp", "left").select("fp", "least", "least_key", F.coalesce("component", "fp").alias("component"))
+    named = placed.groupBy("component").agg(F.min("least").alias("component_id"), F.min("least_key").alias("least_key"))
+    groups = placed.drop("least_key").join(rekeyed(named, "component"), "component")
+    groups = groups.select("fp", "component_id", "least_key").checkpoint()
+    return marked.join(groups, "fp").select(id_col, "fp", "component_id", "key", "least_key")
 
 
 def one_per_group(
@@ -260,10 +263,13 @@ def one_per_group(
 ) -> DataFrame:
     """The documents whose id is the least of their group; same columns.
 
-    Rows repeated under one id are one document and stay together, as do rows without an id in
-    groups where no row has one.
+    Rows of one group that share an id are one document and stay together. If no row of a group has
+    an id, the text with the least key stays.
     """
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
+    (key,) = unused_names(docs, "_key")
+    first = F.when(F.col("component_id").isNull(), F.col("key") == F.col("least_key"))
+    kept = found.where(first.otherwise(F.col(id_col) == F.col("component_id"))).select(F.col("key").alias(key)).distinct()
     # What is kept grows with the documents, so both sides are shuffled at every size.
-    return docs.join(written(kept, "kept-documents").hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    return keyed.join(written(kept, "kept-documents").hint("merge"), key, "left_semi").select(*docs.columns)

@@ -64,3 +64,13 @@ def id_remainder(id_col: str, divisor: int) -> Column:
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A key of a row by id and text, to join decisions back to it where ids are null or repeated."""
     return F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col).isNull(), F.col(text_col))
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for helper columns, with underscores in front until ``df`` has no such column."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found

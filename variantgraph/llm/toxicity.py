@@ -160,7 +160,8 @@ def fit(
     chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     # The labels chosen are bounded by max_documents, so they can be sent to every task.
     sample = written(
-        docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(F.col(text_col).alias("text"), "toxic"),
+        docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+        .join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("text", "toxic"),
         "toxicity-sample",
     )
     features = telling_features(sample, max_features, least_chi2)

@@ -103,9 +103,10 @@ def shard_documents(
 ) -> DataFrame:
     """``docs`` with ``virtual_slot`` and ``shard``; the shards' bytes are near equal.
 
-    Every row gets a shard: null texts count 8 bytes, rows with equal ids share a slot.
+    Every row gets a shard: null texts count 8 bytes, rows with equal ids share a slot. Columns that
+    ``docs`` already has under these two names are replaced.
     """
-    slotted = with_slots(docs, slots, id_col, text_col)
+    slotted = with_slots(docs.drop("shard"), slots, id_col, text_col)
     sizes = [b for b, _ in slot_totals(slotted.withColumn("_size", record_size(text_col)), "_size", slots)]
     return with_shards(slotted, place_slots(sizes, shards))
 
