@@ -19,7 +19,7 @@ def test_word_scores_and_context_gain(spark):
     texts = [" ".join(draw.choices("abcdefgh", k=20)) + " " + line for _ in range(60)] + [None, ""]
     counts, tree = learnt(spark, texts)
     new = [(1, "a B " + line), (2, "unseen words"), (3, None), (4, "a"), (None, " ")]
-    found = suffix_tree.score_texts(spark.createDataFrame(new, "doc_id long, text string"), counts, tree).collect()
+    found = suffix_tree.score_texts(spark.createDataFrame(new, "doc_id long, text string"), tree).collect()
     c = Counter(w for t in texts for w in [*(t or "").lower().split(), "\n"])
     n, v = sum(c.values()), len(c)
     found = {r["doc_id"]: r for r in found}
@@ -35,17 +35,50 @@ def test_words_after_a_context_share_one(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices(["a b c", "b a", "c c d", "d"], k=30)) for _ in range(40)]
     counts, tree = learnt(spark, texts)
-    assert len(tree.chosen) >= 2
-    words = tree.words.keys
+    adds = {r["stretch"]: r for r in tree.stretches.collect()}
+    assert sum(r["gain"] != 0 for r in adds.values()) >= 2
+
+    def of(stretch, what):
+        return adds[stretch][what] if stretch in adds else 0
+
+    words = np.array([r["word"] for r in counts.collect()]).view(np.uint64)
     for context in (b"a", b"b", b"c"):
-        start = [suffix_tree.word_hash(w) for w in (b"d", context)]
-        sequence = np.array([[*start, int(w)] for w in words], np.uint64).ravel()
-        root = tree.words.find(sequence)[1]
-        total = (10 ** tree.log10(sequence, np.tile([1, 2, 3], len(words)), root)[2::3]).sum()
+        first, second = (np.full(len(words), suffix_tree.word_hash(w), np.uint64) for w in (b"d", context))
+        start, pair = suffix_tree.pair_hash(first, second), suffix_tree.pair_hash(second, words)
+        total = 0
+        for w, c, s, p, t in zip(*(x.view(np.int64).tolist() for x in (words, second, start, pair, suffix_tree.pair_hash(start, pair)))):
+            total += 10 ** (tree.unseen + of(w, "root") + of(c, "rest") + of(p, "gain") + of(s, "rest") + of(t, "gain"))
         assert 0.9 < total < 1.001  # what is missing is kept for unseen words
 
 
+def test_rare_phrase_counts_in_a_large_corpus(spark):
+    phrase = "once upon a midnight dreary"
+    texts = ["filler " * 100_000] * 45 + [phrase] * 3
+    _, tree = learnt(spark, texts)
+    found = suffix_tree.score_texts(spark.createDataFrame([(1, phrase)], "doc_id long, text string"), tree).first()
+    assert found["score"] > found["base_score"] + 15
+
+
+def test_joined_and_sent_stretches_score_alike(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["a b c", "b a", "c c d", "d", "e f g h"], [9, 9, 9, 9, 1], k=30)) for _ in range(40)]
+    _, tree = learnt(spark, texts)
+    docs = spark.createDataFrame([(i, t + " new") for i, t in enumerate(texts)], "doc_id long, text string")
+    sent, both, joined = (
+        {r["doc_id"]: r for r in suffix_tree.score_texts(docs, tree, common_share=share).collect()} for share in (4e-6, 0.02, 2.0)
+    )
+    for other in (both, joined):
+        assert all(np.allclose(list(sent[i]), list(other[i]), rtol=1e-9) for i in range(40))
+
+
+def test_stretch_hash_equals_spark(spark):
+    pairs = [(1, -5), (2**62, 0), (-(2**63), 7)]
+    found = spark.createDataFrame(pairs, "a long, b long").selectExpr("a", "b", "xxhash64(a, b) AS h").collect()
+    for a, b, h in found:
+        assert suffix_tree.pair_hash(*(np.array([x]).view(np.uint64) for x in (a, b))).view(np.int64)[0] == h
+
+
 def test_no_training_texts(spark):
     counts, tree = learnt(spark, [])
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    assert suffix_tree.score_texts(docs, counts, tree).first()["base_score"] == 0
+    assert suffix_tree.score_texts(docs, tree).first()["base_score"] == 0

@@ -72,7 +72,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, training = _table(spark, data_dir, "documents"), id_remainder("doc_id", 7) != 2
     counts = written(suffix_tree.word_counts(docs.where(training)), "word-counts")
     tree = suffix_tree.learn(docs.where(training), counts)
-    return suffix_tree.score_texts(docs, counts, tree).withColumn("held_out", id_remainder("doc_id", 7) == 2)
+    return suffix_tree.score_texts(docs, tree).withColumn("held_out", id_remainder("doc_id", 7) == 2)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

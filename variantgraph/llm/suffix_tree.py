@@ -7,21 +7,22 @@ distribution. The root predicts a word from its count c alone: (c + 1) / (N + V
 in the training texts and V distinct ones. A text ends with an end symbol, which is also the first
 context.
 
-Contexts and words that make up a fixed share of the corpus or more can't be many, whatever its size;
-they go to every task. All other words, whose number grows with the corpus, are joined to their counts.
-Words are compared by 64-bit hashes.
+The tree grows with the corpus, so it is a table: every stretch of words that occurs in it, with
+what one occurrence adds to the score of a text. A text's score is the sum over its stretches.
+Stretches that make up a fixed share of the corpus or more can't be many, whatever its size; they go
+to every task, all others are joined. Words and stretches are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantgraph.llm.text import map_rows
@@ -29,8 +30,7 @@ from variantgraph.session import written
 
 SEED = 42
 END = b"\n"
-# Odd factors for the words of a stretch, latest first.
-FACTORS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+SIEVE_BITS = 26
 
 
 def word_hash(word: bytes) -> int:
@@ -59,267 +59,252 @@ def _hashed(counts: Counter) -> Iterator[tuple[int, int]]:
         yield h - (1 << 64) if h >> 63 else h, n
 
 
-@dataclass
-class Table:
-    """Values by hash, as sorted arrays."""
-
-    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    values: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    @staticmethod
-    def of(keys: np.ndarray, values: np.ndarray) -> Table:
-        order = np.argsort(keys)
-        return Table(keys[order], values[order])
+def pair_hash(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hash of stretches from the hashes of all but their last and all but their first word.
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is there, and its value or 0."""
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        there = self.keys[at] == keys
-        return there, np.where(there, self.values[at], 0.0)
+    Equals Spark's ``xxhash64(context, shorter)``.
+    """
+    p1, p2, p3, p4, p5 = (
+        np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+    )
 
+    def turned(x: np.ndarray, by: int) -> np.ndarray:
+        return x << np.uint64(by) | x >> np.uint64(64 - by)
 
-@dataclass
-class SuffixTree:
-    """``words``: log10 root probabilities of common words. Per context length from 1: the words singled
-    out (``chosen``, by hash of context and word) and what is left for others (``rest``, by context)."""
+    h = np.full(len(context), SEED, np.uint64)
+    for value in (context, shorter):
+        h = (h + p5 + np.uint64(8)) ^ (turned(value * p2, 31) * p1)
+        h = turned(h, 27) * p1 + p4
+        h = (h ^ h >> np.uint64(33)) * p2
+        h = (h ^ h >> np.uint64(29)) * p3
+        h ^= h >> np.uint64(32)
+    return h
 
-    words: Table
-    chosen: list[Table]
-    rest: list[Table]
-    n_words: int
-    unseen: float  # log10 root probability of a word that never occurs
 
-    def log10(self, words: np.ndarray, before: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """log10 probability of each word in a sequence; ``before`` counts the words of its text before it."""
-        found = root
-        stretch, context = words, np.zeros(0, np.uint64)
-        for length, (chosen, rest) in enumerate(zip(self.chosen, self.rest), start=1):
-            context = np.concatenate([[np.uint64(0)], stretch[:-1]])
-            stretch = stretch + shifted(words, length) * FACTORS[length]
-            possible = before >= length
-            known, left = rest.find(context)
-            found = np.where(known & possible, found + left, found)
-            singled, value = chosen.find(stretch)
-            found = np.where(singled & possible, value, found)
-        return found
+class Sieve:
+    """Which hashes may be in a table: never wrong about one that is, and of one size for any table."""
 
+    def __init__(self, keys: DataFrame, column: str):
+        place = f"{column} & {(1 << SIEVE_BITS) - 1}"
+        found = keys.groupBy(F.expr(f"cast(shiftright({place}, 6) as int)").alias("at")).agg(
+            F.expr(f"bit_or(shiftleft(1L, cast({column} & 63 as int)))").alias("bits")
+        ).toArrow()
+        self.bits = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
+        self.bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
-def shifted(words: np.ndarray, by: int) -> np.ndarray:
-    out = np.zeros_like(words)
-    out[by:] = words[: len(words) - by]
-    return out
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        at = (hashes & np.uint64((1 << SIEVE_BITS) - 1)) >> np.uint64(6)
+        return (self.bits[at.astype(np.int64)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 class Vocabulary(dict):
-    """Numbers words as they come; ``hashes`` and ``root`` hold what is known of each.
+    """Hashes of words, each computed once; starts anew once there are over ``most`` words."""
 
-    ``trim`` starts anew once there are over ``most`` words, so memory stays bounded.
-    """
-
-    def __init__(self, words: Table, most: int = 300_000):
-        super().__init__()
-        self.words, self.most, self.new = words, most, []
-        self.hashes, self.root, self.common = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, bool)
-        self.place = np.zeros(0, np.int32)  # in the table of common words
+    most = 300_000
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        self.new.append(word_hash(word))
-        return n
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if self.new:
-            hashes = np.array(self.new, np.uint64)
-            common, root = self.words.find(hashes)
-            self.hashes = np.concatenate([self.hashes, hashes])
-            self.root = np.concatenate([self.root, root])
-            self.common = np.concatenate([self.common, common])
-            self.place = np.concatenate([self.place, np.searchsorted(self.words.keys, hashes).astype(np.int32)])
-            self.new = []
-        return found
-
-    def trim(self) -> None:
+        self[word] = h = word_hash(word)
+        return h
+
+    def sequences(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Word hashes of all texts, each text between end symbols, and how many each text has with both."""
         if len(self) > self.most:
             self.clear()
-            self.__init__(self.words, self.most)
-
-
-def _sequences(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
-    """Words of all texts, each text between end symbols, and how many each text has with both."""
-    words, lengths = [], []
-    for text in texts:
-        found = (text or b"").lower().split()
-        words += (END, *found, END)
-        lengths.append(len(found) + 2)
-    return words, np.array(lengths)
+        words, lengths = [], []
+        for text in texts:
+            found = (text or b"").lower().split()
+            words += (END, *found, END)
+            lengths.append(len(found) + 2)
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words)), np.array(lengths)
 
 
 def _before(lengths: np.ndarray) -> np.ndarray:
+    """How many words of its text are before each word."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _frequent_stretches(docs: DataFrame, tree: SuffixTree, previous: Table, length: int, least: int, text_col: str) -> dict[str, np.ndarray]:
-    """Stretches of ``length`` + 1 words that occur ``least`` times or more: word hashes, latest first, and ``n``.
+def _longer(stretches: np.ndarray) -> np.ndarray:
+    """From the hashes of the stretches that end at each word, those of the stretches one word longer."""
+    return pair_hash(np.concatenate([stretches[:1], stretches[:-1]]), stretches)
+
 
-    Both shorter stretches inside one must be as frequent, so only those found before are extended.
+def _repeated_stretches(docs: DataFrame, length: int, sieve: Sieve, least: int, text_col: str) -> DataFrame:
+    """``(context, shorter, n)`` of stretches of ``length`` + 1 words that occur ``least`` times or more.
+
+    Both shorter stretches inside one occur as often, so those that can't be in ``sieve`` end the search.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((tree.words, previous))
-    names = [f"w{i}" for i in range(length + 1)]
+    sent = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_known, frequent = sent.value
-        vocabulary = Vocabulary(words_known)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        vocabulary, known = Vocabulary(), sent.value
+        held: list[np.ndarray] = []
         waiting = 0
 
         def summed() -> Iterator[pa.RecordBatch]:
-            places = np.concatenate([p for _, p in held], axis=1)
-            _, first, n = np.unique(np.concatenate([h for h, _ in held]), return_index=True, return_counts=True)
+            pairs = np.concatenate(held, axis=1)
+            _, first, n = np.unique(pair_hash(*pairs), return_index=True, return_counts=True)
             for start in range(0, len(first), 1 << 16):
-                part = slice(start, start + (1 << 16))
-                columns = {w: places[i, first[part]] for i, w in enumerate(names)}
-                yield pa.RecordBatch.from_pydict(columns | {"n": n[part]})
+                context, shorter = pairs[:, first[start : start + (1 << 16)]].view(np.int64)
+                yield pa.RecordBatch.from_pydict({"context": context, "shorter": shorter, "n": n[start : start + (1 << 16)]})
 
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
-                words, lengths = _sequences(batch.column(0).slice(start, 512).cast(pa.binary()).to_pylist())
-                vocabulary.trim()
-                number = vocabulary.numbers(words)
-                hashes, before = vocabulary.hashes[number], _before(lengths)
-                if length == 1:
-                    short = vocabulary.common[number]
-                else:
-                    stretch = _stretch_hash(np.stack([shifted(hashes, i) for i in range(length)]))
-                    short = frequent.find(stretch)[0] & (before >= length - 1)
-                both = short & np.concatenate([[False], short[:-1]]) & (before >= length)
-                at = np.flatnonzero(both)
-                places = vocabulary.place[number]
-                stretch = _stretch_hash(np.stack([hashes[at - i] for i in range(length + 1)]))
-                held.append((stretch, np.stack([places[at - i] for i in range(length + 1)])))
+                stretches, lengths = vocabulary.sequences(batch.column(0).slice(start, 512).cast(pa.binary()).to_pylist())
+                for _ in range(length - 1):
+                    stretches = _longer(stretches)
+                may = known.may_hold(stretches)
+                at = np.flatnonzero(may[1:] & may[:-1] & (_before(lengths)[1:] >= length)) + 1
+                held.append(np.stack([stretches[at - 1], stretches[at]]))
                 waiting += len(at)
-                if waiting > 1_000_000:
+                if waiting > 4_000_000:
                     yield from summed()
                     held, waiting = [], 0
         if held:
             yield from summed()
 
-    # All words in a frequent stretch are common, so their places in that table name them shortly.
-    schema = ", ".join(f"{w} int" for w in names) + ", n long"
-    counted = docs.select(text_col).mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
-    found = counted.where(F.col("n") >= least).toPandas()
-    return {w: tree.words.keys[found[w].to_numpy(np.int64)] for w in names} | {"n": found["n"].to_numpy(np.int64)}
+    counted = docs.select(text_col).mapInArrow(count, "context long, shorter long, n long")
+    return counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+@dataclass
+class SuffixTree:
+    """``stretches``: ``(stretch, n, root, gain, rest)``, what each occurrence of a stretch adds to log10 scores.
 
+    ``root``: for a single word, over a word that never occurs. ``gain``: for the last word, if it is
+    singled out after the others. ``rest``: for the next word, if the stretch is a context.
+    """
 
-def _stretch_hash(rows: np.ndarray) -> np.ndarray:
-    """Hash of stretches given as rows of word hashes, latest word first."""
-    return (rows * FACTORS[: len(rows), None]).sum(axis=0, dtype=np.uint64)
+    stretches: DataFrame
+    depth: int
+    n_words: int
+    unseen: float  # log10 root probability of a word that never occurs
 
 
 def learn(
-    docs: DataFrame, counts: DataFrame, depth: int = 3, least_share: float = 1e-6, least_ratio: float = 3.0,
-    text_col: str = "text",
+    docs: DataFrame, counts: DataFrame, depth: int = 3, least: int = 2, least_ratio: float = 3.0, text_col: str = "text"
 ) -> SuffixTree:
     """Learn a tree from all texts of ``docs``; ``counts`` are their ``word_counts``.
 
-    ``depth``: the longest context in words, at most 4. ``least_share``: words, and words after a
-    context, are looked at one by one if they are at least this share of all words (and occur
-    twice); at most 1 / ``least_share`` of each length can be. ``least_ratio``: a word is singled
-    out after a context if it is this many times as likely as after the shorter one; contexts
-    without such a word are not kept.
+    ``depth``: the longest context in words. ``least``: how often a word must follow a context to be
+    looked at, however large the corpus. ``least_ratio``: a word is singled out after a context if it
+    is this many times as likely as after the shorter one; contexts without such a word are not kept.
     """
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    least, scale = max(2, int(n * least_share)), float(np.log10(n + v + 1))
-    common = counts.where(F.col("c") >= least).toPandas()
-    words, c = common["word"].to_numpy(np.int64).view(np.uint64), common["c"].to_numpy(np.int64)
-    tree = SuffixTree(Table.of(words, np.log10(c + 1.0) - scale), [], [], int(n), -scale)
-    occurs = Table.of(words, c.astype(float))
+    scale = float(np.log10(n + v + 1))
+    root = F.log10(F.col("c") + 1)
+    none = F.lit(0.0)
+    parts = [counts.select(F.col("word").alias("stretch"), F.col("c").alias("n"), root.alias("root"), none.alias("gain"), none.alias("rest"))]
+    known = counts.where(F.col("c") >= least).select(F.col("word").alias("stretch"), F.col("c").alias("n"), (root - scale).alias("p"))
     for length in range(1, depth + 1):
-        found = _frequent_stretches(docs, tree, occurs, length, least, text_col)
-        if not len(found["n"]):
-            break
-        rows = np.stack([found[f"w{i}"] for i in range(length + 1)])
-        context, stretch = _stretch_hash(rows[1:]), _stretch_hash(rows)
-        likely = (found["n"] - 0.5) / np.maximum(occurs.find(context)[1], found["n"])
-        shorter = 10 ** _last_log10(tree, rows)
-        chosen = likely >= least_ratio * shorter
-        contexts, place = np.unique(context[chosen], return_inverse=True)
-        left = 1 - np.bincount(place, likely[chosen], len(contexts))
-        left_shorter = 1 - np.bincount(place, shorter[chosen], len(contexts))
-        tree.chosen.append(Table.of(stretch[chosen], np.log10(likely[chosen])))
-        tree.rest.append(Table.of(contexts, np.log10(np.maximum(left, 1e-6) / np.maximum(left_shorter, 1e-6))))
-        occurs = Table.of(stretch, found["n"].astype(float))
-    return tree
-
-
-def _last_log10(tree: SuffixTree, rows: np.ndarray) -> np.ndarray:
-    """log10 probability of the latest word of each stretch, by the tree so far."""
-    size = len(rows)
-    sequence = rows[::-1].T.ravel()
-    root = tree.words.find(sequence)[1]
-    return tree.log10(sequence, np.tile(np.arange(size), rows.shape[1]), root)[size - 1 :: size]
-
-
-def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        found = _repeated_stretches(docs, length, Sieve(known, "stretch"), least, text_col)
+        # Stretches grow with the corpus, so both sides of these joins are shuffled at every size.
+        before = known.select(F.col("stretch").alias("context"), F.col("n").alias("n_context")).hint("merge")
+        shorter = known.select(F.col("stretch").alias("shorter"), F.col("p").alias("p_shorter")).hint("merge")
+        likely = (F.col("n") - 0.5) / F.greatest("n_context", "n")
+        found = written(
+            found.join(before, "context")
+            .join(shorter, "shorter")
+            .select("context", F.xxhash64("context", "shorter").alias("stretch"), "n", "n_context", "p_shorter", likely.alias("likely")),
+            "stretches",
+        )
+        singled = F.col("likely") >= least_ratio * F.pow(F.lit(10.0), "p_shorter")
+        left = F.greatest(1 - F.sum("likely"), F.lit(1e-6)) / F.greatest(1 - F.sum(F.pow(F.lit(10.0), "p_shorter")), F.lit(1e-6))
+        rest = written(
+            found.where(singled).groupBy("context").agg(F.first("n_context").alias("n"), F.log10(left).alias("rest")), "contexts"
+        )
+        shared = F.col("p_shorter") + F.coalesce("rest", none)
+        known = written(
+            found.join(rest.select("context", "rest").hint("merge"), "context", "left").select(
+                "stretch", "n", F.when(singled, F.log10("likely")).otherwise(shared).alias("p"),
+                F.when(singled, F.log10("likely") - shared).alias("gain"),
+            ),
+            "known-stretches",
+        )
+        parts.append(rest.select(F.col("context").alias("stretch"), "n", none.alias("root"), none.alias("gain"), "rest"))
+        parts.append(known.where("gain is not null").select("stretch", "n", none.alias("root"), "gain", none.alias("rest")))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    sums = [F.sum(c).alias(c) for c in ("root", "gain", "rest")]
+    return SuffixTree(written(every.groupBy("stretch").agg(F.max("n").alias("n"), *sums), "suffix-tree"), depth, int(n), -scale)
+
+
+def score_texts(
+    docs: DataFrame, tree: SuffixTree, common_share: float = 4e-6, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """``(id_col, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
 
     ``n_tokens`` counts the words and the end, ``n_known`` those that occur in the training texts,
     ``train_tokens`` all of these; ``base_score`` is the log10 probability by the root alone,
     ``score`` by the whole tree. A null text is an empty one: just an end. Repeated rows each get a
-    result; an empty table gives no rows.
+    result; an empty table gives no rows. ``common_share`` changes no result: stretches that are at
+    least this share of the training words are sent to every task, all others joined.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tree)
+    least = max(2, int(tree.n_words * common_share))
+    values = tree.stretches.select("stretch", "n", "root", (F.col("root") + F.col("gain") + F.col("rest")).alias("all"))
+    common = values.where(F.col("n") >= least).orderBy("stretch").toArrow()
+    keys = common["stretch"].to_numpy()
+    rare = values.where(F.col("n") < least)
+    sent = docs.sparkSession.sparkContext.broadcast(
+        (keys, common["root"].to_numpy(), common["all"].to_numpy(), Sieve(rare, "stretch"))
+    )
+    depth = tree.depth
 
     def rows(documents: Iterator[tuple]) -> Iterable[tuple]:
-        model = sent.value
-        vocabulary = Vocabulary(model.words)
+        vocabulary = Vocabulary()
         batch: list[tuple] = []
         size = 0
         for document in documents:
             batch.append(document)
             size += len(document[1] or b"")
             if size > 2 << 20 or len(batch) == 1024:
-                yield from _score_batch(model, vocabulary, batch)
+                yield from _score_batch(sent.value, depth, vocabulary, batch)
                 batch, size = [], 0
         if batch:
-            yield from _score_batch(model, vocabulary, batch)
+            yield from _score_batch(sent.value, depth, vocabulary, batch)
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, n_tokens long, found long, root double, score double, words array<long>, times array<int>"
+    schema = f"`{id_col}` {kind}, n_tokens long, found long, root double, total double, stretches array<long>"
     read = map_rows(docs.select(id_col, text_col), schema, rows).withColumn("row", F.monotonically_increasing_id())
     read = written(read, "tree-scores")
-    rare = read.select("row", F.explode(F.arrays_zip("words", "times")).alias("r")).select("row", "r.words", "r.times")
-    # The rows above count a rare word as unseen; here is what its occurrences add.
-    added = rare.join(counts.withColumnRenamed("word", "words"), "words").groupBy("row").agg(
-        F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("gain")
+    added = read.select("row", F.explode("stretches").alias("stretch")).join(rare.hint("merge"), "stretch").groupBy("row").agg(
+        F.count_if(F.col("root") > 0).alias("more"), F.sum("root").alias("more_root"), F.sum("all").alias("more_all")
     )
-    gain = F.coalesce("gain", F.lit(0.0))
+    unseen = F.col("n_tokens") * F.lit(tree.unseen)
     return read.join(added, "row", "left").select(
         id_col, "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tree.n_words).cast("long").alias("train_tokens"), (F.col("root") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
+        F.lit(tree.n_words).cast("long").alias("train_tokens"),
+        (unseen + F.col("root") + F.coalesce("more_root", F.lit(0.0))).alias("base_score"),
+        (unseen + F.col("total") + F.coalesce("more_all", F.lit(0.0))).alias("score"),
     )
 
 
-def _score_batch(tree: SuffixTree, vocabulary: Vocabulary, batch: list[tuple]) -> Iterator[tuple]:
-    words, lengths = _sequences([text for _, text in batch])
-    vocabulary.trim()
-    number = vocabulary.numbers(words)
-    before, common = _before(lengths), vocabulary.common[number]
-    root = np.where(common, vocabulary.root[number], tree.unseen)
-    score = tree.log10(vocabulary.hashes[number], before, root)
-    predicted = before > 0  # the first end symbol is given
-    begins = np.cumsum(lengths) - lengths
-    roots = np.add.reduceat(np.where(predicted, root, 0.0), begins).tolist()
-    scores = np.add.reduceat(np.where(predicted, score, 0.0), begins).tolist()
-    found = np.add.reduceat((predicted & common).astype(np.int64), begins).tolist()
-    at = np.flatnonzero(predicted & ~common)
-    text = np.repeat(np.arange(len(lengths)), lengths)[at]
-    pairs, times = np.unique(text << 32 | number[at], return_counts=True)
-    hashes, times = vocabulary.hashes[pairs & 0xFFFFFFFF].view(np.int64), times.astype(np.int32)
-    cuts = np.searchsorted(pairs, np.arange(len(lengths) + 1) << 32)
+def _score_batch(common: tuple, depth: int, vocabulary: Vocabulary, batch: list[tuple]) -> Iterator[tuple]:
+    """What common stretches add to each text, and its stretches that are to be joined."""
+    keys, root_of, all_of, sieve = common
+    stretches, lengths = vocabulary.sequences([text for _, text in batch])
+    before, text = _before(lengths), np.repeat(np.arange(len(lengths)), lengths)
+    found, root, total = (np.zeros(len(batch)) for _ in range(3))
+    texts, others = [], []
+    for length in range(depth + 1):
+        # A text's two end symbols count once: the first is a context, the last is predicted.
+        there = before >= max(1, length)
+        hashes, owner = stretches[there], text[there]
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, hashes.view(np.int64)), len(keys) - 1)
+            known = keys[at] == hashes.view(np.int64)
+            at, by = at[known], owner[known]
+            root += np.bincount(by, root_of[at], len(batch))
+            total += np.bincount(by, all_of[at], len(batch))
+            if not length:
+                found += np.bincount(by, minlength=len(batch))
+            hashes, owner = hashes[~known], owner[~known]
+        may = sieve.may_hold(hashes)
+        texts.append(owner[may])
+        others.append(hashes[may])
+        stretches = _longer(stretches)
+    owner, hashes = np.concatenate(texts), np.concatenate(others).view(np.int64)
+    order = np.argsort(owner, kind="stable")
+    hashes, cuts = hashes[order], np.searchsorted(owner[order], np.arange(len(batch) + 1))
     for i, (doc, _) in enumerate(batch):
-        part = slice(cuts[i], cuts[i + 1])
-        yield doc, int(lengths[i]) - 1, found[i], roots[i], scores[i], hashes[part], times[part]
+        yield doc, int(lengths[i]) - 1, int(found[i]), float(root[i]), float(total[i]), hashes[cuts[i] : cuts[i + 1]]
