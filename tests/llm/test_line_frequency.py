@@ -36,6 +36,19 @@ def test_judgement(docs):
     assert found[302]["base_failed"] and found[302]["n_repeat_words"] == 120
 
 
+def test_long_notice_on_unrelated_documents(spark):
+    """Made-up pages of 12 hosts, each with its own notice that is longer than the rest of a page."""
+    draw = random.Random(5)
+
+    def prose(n):
+        return " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+
+    notices = [prose(100) for _ in range(12)]
+    rows = [(i, f"{prose(60)}\n{notices[i % 12]}", f"host{i % 12}") for i in range(600)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert judged.where("size(common) = 1 AND NOT kept").count() == 600
+
+
 def test_cleaning_removes_lines_and_keeps_columns(docs):
     cleaned = line_frequency.clean_documents(docs)
     assert cleaned.columns == docs.columns
@@ -45,7 +58,7 @@ def test_cleaning_removes_lines_and_keeps_columns(docs):
 
 
 def test_counts_of_one_text():
-    words, chars, symbols, dup, repeated, _, lines = line_frequency.measure("a é #b\n\n a\na é #b\na b".encode())
+    words, chars, symbols, dup, repeated, lines = line_frequency.measure("a é #b\n\n a\na é #b\na b".encode())
     assert (words, chars, symbols, dup, repeated) == (9, 11, 2, 1, 8)
     assert sorted(x["words"] for x in lines) == [1, 2, 6]
 

@@ -4,9 +4,8 @@ Menus, licence notes and other boilerplate are lines that many documents of a ho
 normalised line is hashed and its distinct documents are counted per host; lines above the
 limit are removed, and a document that loses most of its words with them is rejected.
 
-Copies must not turn each other's prose into boilerplate. So documents are counted by origin:
-the least hash of a text's three-word windows, which copies and near copies share and unrelated
-texts don't.
+Copies must not turn each other's prose into boilerplate. So near duplicates count as one document.
+They are told by fingerprints of the whole text: unrelated texts that share a notice count each.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from variantgraph.llm.simhash import near_duplicates
 from variantgraph.llm.text import map_rows, row_key, unused_names
 from variantgraph.operators.skew import rekeyed
 from variantgraph.session import written
@@ -29,7 +29,7 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 MEASURES = (
     "key long, host long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, origin long, lines array<struct<line: long, words: int>>"
+    "n_repeat_words long, lines array<struct<line: long, words: int>>"
 )
 
 
@@ -49,10 +49,10 @@ def line_hash_column(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " ")))
 
 
-def window_measures(words: list[bytes]) -> tuple[int, int]:
-    """Words inside three-word windows that occur twice or more, and the least window hash."""
+def repeated_words(words: list[bytes]) -> int:
+    """Words inside three-word windows that occur twice or more."""
     if len(words) < 3:
-        return 0, _signed(xxhash.xxh64_intdigest(b" ".join(words), SEED))
+        return 0
     w = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     # Odd factors tell the orders of the same three words apart; sums wrap around at 64 bits.
     windows = w[:-2] * np.uint64(0x9E3779B97F4A7C15) + w[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + w[2:]
@@ -64,14 +64,13 @@ def window_measures(words: list[bytes]) -> tuple[int, int]:
         again = np.concatenate([order[1:][same], order[:-1][same]])
         for offset in range(3):
             covered[again + offset] = True
-    return int(covered.sum()), _signed(int(ranked[0]))
+    return int(covered.sum())
 
 
 def measure(text: bytes | None) -> tuple:
     """Counts of one text and its distinct lines, each with the words it holds in all its places."""
     text = text or b""
     words = text.split()
-    repeated, origin = window_measures(words)
     seen: set[bytes] = set()
     n_dup, lines = 0, {}
     for line in text.split(b"\n"):
@@ -83,12 +82,15 @@ def measure(text: bytes | None) -> tuple:
         lines[key] = lines.get(key, 0) + len(line.split())
     return (
         len(words), len(text.translate(None, NOT_IN_WORD_CHARS)), len(text) - len(text.translate(None, SYMBOLS)),
-        n_dup, repeated, origin, [{"line": k, "words": n} for k, n in lines.items()],
+        n_dup, repeated_words(words), [{"line": k, "words": n} for k, n in lines.items()],
     )
 
 
 def common_lines(measured: DataFrame, max_share: float, min_documents: int) -> DataFrame:
-    """``(host, line)`` of lines in more than ``min_documents`` documents and ``max_share`` of the host's."""
+    """``(host, line)`` of lines in more than ``min_documents`` documents and ``max_share`` of the host's.
+
+    Documents with the same ``origin`` count once.
+    """
     origins = measured.select("host", "origin", F.explode("lines.line").alias("line")).distinct()
     found = origins.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_documents)
     sizes = measured.select("host", "origin").distinct().groupBy("host").agg(F.count("*").alias("n_host"))
@@ -126,7 +128,10 @@ def judge_documents(
         map_rows(source, f"`{id_col}` {kind}, {MEASURES}", rows).withColumn("row", F.monotonically_increasing_id()),
         "line-measures",
     )
-    common = written(common_lines(measured, max_share, min_documents), "common-lines")
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
+    origins = groups.groupBy("key").agg(F.first("least_key").alias("origin"))
+    counted = measured.select("key", "host", "lines").join(rekeyed(origins, "key"), "key")
+    common = written(common_lines(counted, max_share, min_documents), "common-lines")
     lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     lost = (
         lines.join(common, ["host", "line"])
@@ -139,7 +144,7 @@ def judge_documents(
         measured.drop("lines").join(rekeyed(lost, "row"), "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= min_left * F.col("n_words")))
-        .drop("row", "host", "origin")
+        .drop("row", "host")
     )
 
 
