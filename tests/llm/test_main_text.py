@@ -17,6 +17,13 @@ def test_dense_stretch_without_marks():
     assert main_text(page.encode()) == f"{LONG.strip()}\nShort.\n{LONG.strip()}"
 
 
+def test_left_out_parts_do_not_cut_the_text():
+    links = "".join(f"<li><a href='/{i}'>Entry {i}</a></li>" for i in range(5))
+    page = f"""<div class="content has-sidebar"><h1>Title</h1><div class="share">Share</div><p>{LONG}</p><ul>{links}</ul>
+    <p>Between.</p><ul>{links}</ul><p>{LONG}</p><div class="ad">Buy</div><p>The end.</p></div>"""
+    assert main_text(page.encode()) == f"Title\n{LONG.strip()}\nBetween.\n{LONG.strip()}\nThe end."
+
+
 def test_unclosed_parts():
     assert main_text(b"<nav><a>x</a><article><p>Text <p>more</article>") == "Text\nmore"
     assert main_text(b"<p>Only this") == "Only this"

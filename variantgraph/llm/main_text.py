@@ -2,10 +2,11 @@
 
 Markup is stripped and the page becomes a list of text blocks, one per line. Text lengths are summed
 over a window sliding down the lines. Main text starts where the sum surges and ends where it dives
-to nothing; what lies between is kept whole, short paragraphs included.
+to nothing; what lies between the first surge and the last dive is kept, short paragraphs included.
 
 Parts that a page itself declares to be something else (navigation, footers, forms, adverts, comments
-and the like) count as empty lines, so the sum dives there. Text of links counts for nothing either.
+and the like) are left out, and the text goes on behind them. Text of links counts for nothing, so the
+sum dives at a list of links.
 If a page marks its article, only lines inside it can be main text, and any text there is a surge.
 """
 
@@ -27,7 +28,7 @@ UNSEEN = re.compile(
     re.S | re.I,
 )
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>")
-NAMES = re.compile(r"(?:\s|^)(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+NAMES = re.compile(r"(?:\s|^)(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -48,9 +49,13 @@ def _declared_other(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ARTICLE or tag in ("html", "body") or not attributes:
         return False
-    return any(
-        not NOT_TEXT_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())) for value in NAMES.findall(attributes)
-    )
+    # A name counts as a whole: "cookie-notice" is one, "has-sidebar" says something about the text's own part.
+    for attribute, value in NAMES.findall(attributes):
+        for name in [value] if attribute.lower() == "aria-label" else value.split():
+            words = re.findall(r"[a-z]+", name.lower())
+            if words and NOT_TEXT_NAMES.issuperset(words):
+                return True
+    return False
 
 
 def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
@@ -93,7 +98,6 @@ def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
                 continue
         if not close and tag not in VOID and _declared_other(tag, attributes, article > 0):
             end_block()
-            lines.extend([("", 0, article > 0)] * WINDOW)
             skipped, depth = tag, 1
             continue
         if tag == "a":
@@ -113,20 +117,22 @@ def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
 
 
 def dense_stretches(lengths: list[int], surge: int) -> list[tuple[int, int]]:
-    """Stretches of lines from each surge of the window sums to the next dive to 0."""
+    """Stretches of lines without a dive of the window sums to 0, from the first that surges to the last."""
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
     stretches, start, surged = [], None, False
+    first, last = len(lengths), 0
     for i, total in enumerate([*sums, 0]):
         if total and start is None:
             start, surged = i, False
         surged = surged or total >= surge
         if not total and start is not None:
+            while not lengths[start]:  # the window saw the text before it began
+                start += 1
+            stretches.append((start, i))
             if surged:
-                while not lengths[start]:  # the window saw the text before it began
-                    start += 1
-                stretches.append((start, i))
+                first, last = min(first, len(stretches) - 1), len(stretches)
             start = None
-    return stretches
+    return stretches[first:last]
 
 
 def main_text(page: bytes | None) -> str:
