@@ -24,6 +24,15 @@ def test_bit_parallel_distance(item, text):
 ITEM = "The quick brown fox jumps over the lazy dog while seven wizards mix potions at dawn, quietly."
 
 
+def test_short_items_as_whole_words(spark):
+    texts = ["Who wrote Hamlet?", "so: WHO  wrote\nhamlet, then", "who wrote hamlets", "xwho wrote hamlet", "xwho wrote hamlet. Who wrote Hamlet", "who wrote hamle"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "?!"), (3, "")], "item_id long, text string")
+    found = benchmark_matches(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"], r["end"]) for r in found) == [(0, 1, 0, 16), (1, 1, 0, 19), (4, 1, 0, 34)]
+    assert sorted(r["doc_id"] for r in without_benchmark(docs, benchmark).collect()) == [2, 3, 5]
+
+
 def test_matches_with_edits(spark):
     edited = ITEM.replace("seven", "sevn").replace("dawn,", "DAWN").upper()
     texts = [f"Before. {ITEM} After.", f"x\n{edited}\ny", ITEM.replace("wizards mix potions", "people eat soup"), None, "", ITEM * 3]

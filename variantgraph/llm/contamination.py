@@ -3,7 +3,8 @@
 An item may differ from its occurrence in k edits. Cut the item into k + 1 pieces: k edits can't
 touch all of them, so at least one piece occurs unchanged. All pieces of all items are looked up
 in a text in one pass (Aho-Corasick), and around each hit the item's least edit distance to any
-stretch of text is computed with Myers' bit-parallel algorithm.
+stretch of text is computed with Myers' bit-parallel algorithm. Short items must occur unchanged, as
+whole words.
 
 Texts are compared as UTF-8 bytes in lower case, with every run of white space and ASCII
 punctuation as one space.
@@ -65,9 +66,9 @@ def least_distance(item: str, text: str, most: int) -> tuple[int, int]:
 class Finder:
     """Looks up a block of items in texts."""
 
-    def __init__(self, items: list[str], max_error: float):
-        self.items = items
-        self.edits = [int(len(t) * max_error) for t in items]
+    def __init__(self, items: list[str], max_error: float, min_chars: int):
+        self.items, self.min_chars = items, min_chars
+        self.edits = [int(len(t) * max_error) if len(t) >= min_chars else 0 for t in items]
         self.pieces = ahocorasick.Automaton()
         for n, (text, k) in enumerate(zip(items, self.edits)):
             cuts = [len(text) * i // (k + 1) for i in range(k + 2)]
@@ -86,6 +87,10 @@ class Finder:
                 ends = at + 1 - stop + len(self.items[n])
                 if found.get(n, (1, 0))[0] == 0 or (n, ends) in tried:
                     continue
+                if len(self.items[n]) < self.min_chars:
+                    if text[at + 1 : at + 2] in ("", " ") and (at + 1 == stop or text[at - stop] == " "):
+                        found[n] = 0, ends
+                    continue
                 tried.add((n, ends))
                 k = self.edits[n]
                 start = max(0, ends - len(self.items[n]) - k)
@@ -110,8 +115,9 @@ def benchmark_matches(
 
     An item is found if some stretch of the text is within ``max_error`` edits per compared
     byte; ``edits`` is the least number, ``end`` where the stretch ends in the compared form.
-    Items under ``min_chars`` compared bytes would occur by chance and match nothing; null and
-    empty texts hold and match nothing. Items of one text are each reported.
+    Items under ``min_chars`` compared bytes are found only unchanged and as whole words, since words
+    close to them occur by chance; null and empty texts hold and match nothing. Items of one text are
+    each reported.
 
     Items go to the tasks in blocks of about ``block_bytes``, one pass over the documents for each,
     so a benchmark of any size works.
@@ -129,19 +135,19 @@ def benchmark_matches(
         ids: dict[str, list] = {}
         for row in chosen:
             text = normalise(row["text"].encode())
-            if len(text) >= min_chars:
+            if text:
                 ids.setdefault(text, []).append(row["item"])
-        part = map_rows(source, schema, _search(ids, max_error))
+        part = map_rows(source, schema, _search(ids, max_error, min_chars))
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _search(ids: dict[str, list], max_error: float):
+def _search(ids: dict[str, list], max_error: float, min_chars: int):
     def rows(documents: Iterator[tuple]) -> Iterable[tuple]:
         texts = sorted(ids)
         if not texts:
             return
-        finder = Finder(texts, max_error)
+        finder = Finder(texts, max_error, min_chars)
         for doc, key, text in documents:
             for n, (edits, end) in sorted(finder.find(normalise(text)).items()):
                 for item in ids[texts[n]]:
