@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents into shards of near equal bytes."""
-    return virtual_slots.shard_documents(docs, SHARDS)
+    return virtual_slots.shard_documents(docs, SHARDS, folder=virtual_slots.map_folder(spark, sf_dir, "pipeline"))
 
 
 STAGES = [

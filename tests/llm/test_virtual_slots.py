@@ -18,6 +18,19 @@ def test_positions_and_balance(spark):
     assert vs.shard_positions(docs.limit(0), 6).count() == 0
 
 
+def test_added_documents_leave_others_in_their_shards(spark, tmp_path):
+    folder = str(tmp_path / "maps")
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('x', int(id % 90)) AS text")
+    first, second = (
+        {r["doc_id"]: r["shard"] for r in vs.shard_documents(d, 6, slots=512, folder=folder).collect()}
+        for d in (docs.where("doc_id < 5000"), docs)
+    )
+    assert sum(second[i] != shard for i, shard in first.items()) < 500
+    assert vs.load_map(spark, folder)[0] == 2
+    found = {r["doc_id"]: r["shard"] for r in vs.shard_positions(docs, 6, slots=512, folder=folder).collect()}
+    assert found == second and vs.load_map(spark, folder)[0] == 2  # nothing moved, so no new version
+
+
 def test_new_version_moves_few_slots(spark, tmp_path):
     sizes = [100 + 37 * i % 60 for i in range(512)]
     first = vs.place_slots(sizes, 8)

@@ -44,7 +44,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def virtual_slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near equal bytes."""
-    placed = virtual_slots.shard_positions(_table(spark, data_dir, "documents"), SHARDS)
+    folder = virtual_slots.map_folder(spark, data_dir, "documents")
+    placed = virtual_slots.shard_positions(_table(spark, data_dir, "documents"), SHARDS, folder=folder)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import heapq
 
+import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantgraph.operators.ordering import number_rows
+from variantgraph.session import checkpoint_root
 
 SLOTS = 4096
 SlotMap = dict[int, int]
@@ -78,14 +81,42 @@ def save_map(spark: SparkSession, placed: SlotMap, folder: str, version: int) ->
 
 
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> tuple[int, SlotMap]:
-    """A stored version of the map, by default the latest, with its number."""
-    stored = spark.read.parquet(folder)
+    """A stored version of the map, by default the latest, with its number; 0 and no slots if none is stored."""
+    try:
+        stored = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
     if version is None:
-        version = stored.agg(F.max("version")).first()[0]
+        version = stored.agg(F.max("version")).first()[0] or 0
     rows = stored.where(F.col("version") == version).collect()
     return int(version), {r["virtual_slot"]: r["shard"] for r in rows}
 
 
+def next_map(spark: SparkSession, folder: str | None, sizes: list[int], shards: int) -> SlotMap:
+    """The latest map in ``folder`` rebalanced for ``sizes``, stored as a new version if slots moved.
+
+    Without a folder, all slots are placed anew and nothing is stored.
+    """
+    if folder is None:
+        return place_slots(sizes, shards)
+    version, current = load_map(spark, folder)
+    placed = rebalance(current, sizes, shards)
+    if placed != current:
+        save_map(spark, placed, folder, version + 1)
+    return placed
+
+
+def map_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the maps of a job over ``data_dir`` are kept from run to run.
+
+    They lie under the setting ``spark.variantgraph.slotMaps``, by default in the checkpoint folder.
+    """
+    root = spark.conf.get("spark.variantgraph.slotMaps", None) or f"{checkpoint_root(spark).rstrip('/')}/variantgraph/slot-maps"
+    return f"{root.rstrip('/')}/{name}-{xxhash.xxh64_hexdigest(data_dir.rstrip('/'))}"
+
+
 def with_shards(slotted: DataFrame, placed: SlotMap) -> DataFrame:
     """Add ``shard`` by the map, which has one row per slot and is sent to every task."""
     spark = slotted.sparkSession
@@ -99,24 +130,26 @@ def record_size(text_col: str = "text", overhead: int = 8):
 
 
 def shard_documents(
-    docs: DataFrame, shards: int, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shards: int, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None
 ) -> DataFrame:
     """``docs`` with ``virtual_slot`` and ``shard``; the shards' bytes are near equal.
 
     Every row gets a shard: null texts count 8 bytes, rows with equal ids share a slot. Columns that
-    ``docs`` already has under these two names are replaced.
+    ``docs`` already has under these two names are replaced. With a ``folder`` of maps, documents of
+    earlier runs stay in their shards but for the few slots that move (``next_map``).
     """
     slotted = with_slots(docs.drop("shard"), slots, id_col, text_col)
     sizes = [b for b, _ in slot_totals(slotted.withColumn("_size", record_size(text_col)), "_size", slots)]
-    return with_shards(slotted, place_slots(sizes, shards))
+    return with_shards(slotted, next_map(docs.sparkSession, folder, sizes, shards))
 
 
 def shard_positions(
-    docs: DataFrame, shards: int, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shards: int, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None
 ) -> DataFrame:
     """``(id_col, size, text_crc32, virtual_slot, shard, position)``: where each document lies.
 
-    ``position`` counts from 0 without gaps inside a shard, in order of slot and id.
+    ``position`` counts from 0 without gaps inside a shard, in order of slot and id. ``folder`` as in
+    ``shard_documents``.
     """
     crc = F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     slotted = with_slots(docs, slots, id_col, text_col).select(
@@ -124,7 +157,7 @@ def shard_positions(
     )
     slotted = slotted.checkpoint()
     totals = slot_totals(slotted, "size", slots)
-    placed = place_slots([b for b, _ in totals], shards)
+    placed = next_map(docs.sparkSession, folder, [b for b, _ in totals], shards)
     rows_of = [0] * shards
     for slot, (_, n) in enumerate(totals):
         rows_of[placed[slot]] += n
