@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.llm import contamination, line_frequency, main_text, mixing, repeated_passages, simhash, suffix_tree, toxicity, virtual_slots
+from variantgraph.llm import (
+    contamination,
+    line_frequency,
+    main_text,
+    mixing,
+    pieces,
+    repeated_passages,
+    simhash,
+    suffix_tree,
+    toxicity,
+    virtual_slots,
+)
 from variantgraph.llm.text import id_remainder
 from variantgraph.session import written
 
@@ -79,3 +90,8 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces each document has, with digests of their ids and of the text they decode to."""
+    return pieces.encoding_digests(_table(spark, data_dir, "documents"), pieces.model_path())
