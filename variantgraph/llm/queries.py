@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from variantgraph.llm import (
     contamination,
+    lexical_search,
     line_frequency,
     main_text,
     mixing,
@@ -95,3 +96,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces each document has, with digests of their ids and of the text they decode to."""
     return pieces.encoding_digests(_table(spark, data_dir, "documents"), pieces.model_path())
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
