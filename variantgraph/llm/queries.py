@@ -17,6 +17,7 @@ from variantgraph.llm import (
     pieces,
     repeated_passages,
     simhash,
+    source_divergence,
     suffix_tree,
     toxicity,
     virtual_slots,
@@ -101,3 +102,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best documents for every benchmark item."""
     return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ from one another, and by which terms each stands out."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
