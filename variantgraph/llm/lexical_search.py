@@ -28,7 +28,7 @@ from variantgraph.session import written
 
 FANOUT = 8  # documents, or nodes of them, below a node
 MOST_TERMS = 8192  # of items searched together
-CELLS = 4_000_000  # of a block of document vectors
+CELLS = 2_000_000  # of a block of document vectors
 SEEDS = 64  # one document in so many is searched first
 LAST = np.iinfo(np.int64).max
 
@@ -123,25 +123,20 @@ def search_block(groups: list[ItemNode], rows: np.ndarray, terms: np.ndarray, va
         while len(levels[-1]) > FANOUT:
             levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), FANOUT)))
 
-        def visit(items: ItemNode, level: int, nodes: np.ndarray) -> None:
+        waiting = [(group, len(levels) - 1, np.arange(len(levels[-1])))]
+        while waiting:
+            items, level, nodes = waiting.pop()
             columns = np.searchsorted(group.terms, items.terms)
             bounds = levels[level][nodes[:, None], columns].sum(axis=1)
             open_ = bounds >= best.least[items.first : items.last].min()
             nodes = nodes[open_]
-            if not len(nodes):
-                return
-            if level:
-                deeper = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                deeper = deeper[deeper < len(levels[level - 1])]
-            elif not items.below:
+            if not level and not items.below:
                 best.offer(items.first, bounds[open_], ids[nodes])
-                return
-            else:
-                deeper = nodes
-            for below in items.below or [items]:
-                visit(below, max(0, level - 1), deeper)
-
-        visit(group, len(levels) - 1, np.arange(len(levels[-1])))
+            elif len(nodes):
+                if level:
+                    nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                    nodes = nodes[nodes < len(levels[level - 1])]
+                waiting += [(below, max(0, level - 1), nodes) for below in items.below or [items]]
 
 
 def _vectors(docs: DataFrame, places: dict[bytes, int], id_col: str, text_col: str) -> DataFrame:
