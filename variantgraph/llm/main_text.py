@@ -5,8 +5,8 @@ over a window sliding down the lines. Main text starts where the sum surges and
 to nothing; what lies between the first surge and the last dive is kept, short paragraphs included.
 
 Parts that a page itself declares to be something else (navigation, footers, forms, adverts, comments
-and the like) are left out, and the text goes on behind them. Text of links counts for nothing, so the
-sum dives at a list of links.
+and the like) are left out, and the text goes on behind them. A part that is never closed is not left out,
+nor is a form around most of the page. Text of links counts for nothing, so the sum dives at a list of links.
 If a page marks its article, only lines inside it can be main text, and any text there is a surge.
 """
 
@@ -23,19 +23,17 @@ from variantgraph.llm.text import map_rows
 WINDOW = 3
 SURGE = 80
 
-UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|object|textarea|select)\b.*?(?:</\1\s*>|\Z)",
-    re.S | re.I,
-)
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>")
+# Elements that hold no markup run to their end, or to that of the page.
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A tag ends before the next < outside quotes, so pages with broken tags are read in one go.
+TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^<>]*+>")
 NAMES = re.compile(r"(?:\s|^)(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = frozenset("nav footer aside form button menu dialog".split())
+NOT_TEXT = frozenset("nav footer aside form button menu dialog noscript template svg iframe object select".split())
 ARTICLE = frozenset("article main".split())
 NOT_TEXT_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -58,15 +56,39 @@ def _declared_other(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _closing_tags(tags: list[re.Match]) -> list[int]:
+    """For each tag the place of the one that closes it; 0 for closing tags and tags never closed."""
+    closed_by = [0] * len(tags)
+    opened: dict[str, list[int]] = {}
+    for i, found in enumerate(tags):
+        tag = (found[2] or "").lower()
+        if not found[1]:
+            opened.setdefault(tag, []).append(i)
+        elif opened.get(tag):
+            closed_by[opened[tag].pop()] = i
+    return closed_by
+
+
 def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
     """The page's blocks as ``(text, length without links, inside an article)``, and whether it marks an article."""
     page = UNSEEN.sub(" ", page)
+    tags = list(TAG.finditer(page))
+    closed_by = _closing_tags(tags)
+    # Text from the page's start to each tag, without that of links.
+    unlinked, total, at, link_end = [], 0, 0, -1
+    for i, found in enumerate(tags):
+        if i > link_end:
+            total += len(page[at : found.start()].strip())
+        if closed_by[i] and found[2] and found[2].lower() == "a":
+            link_end = max(link_end, closed_by[i])
+        unlinked.append(total)
+        at = found.end()
+
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    linked = 0
-    article = in_link = 0
+    linked = article = at = i = 0
+    link_end = -1
     marked = False
-    skipped, depth = "", 0  # the declared part being left out, and how deep its tag is nested
 
     def end_block() -> None:
         nonlocal linked
@@ -76,32 +98,25 @@ def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         parts.clear()
         linked = 0
 
-    at = 0
-    for found in TAG.finditer(page):
+    while i < len(tags):
+        found = tags[i]
         text = page[at : found.start()]
-        at = found.end()
-        if text and not skipped:
+        if text:
             parts.append(text)
-            if in_link:
+            if i <= link_end:
                 linked += len(text)
         close, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
-        if not tag:
-            continue
-        if skipped:
-            if tag == skipped:
-                depth += -1 if close else 1
-            if not depth or (tag in ARTICLE and not close and not article):
-                skipped = ""  # it ended, or it was never closed and the article begins
-            else:
+        end = closed_by[i]
+        if end and _declared_other(tag, attributes, article > 0):
+            if tag != "form" or 2 * (unlinked[end] - unlinked[i]) <= total:
+                end_block()
+                i, at = end + 1, tags[end].end()
                 continue
-            if close:
-                continue
-        if not close and tag not in VOID and _declared_other(tag, attributes, article > 0):
-            end_block()
-            skipped, depth = tag, 1
+        i, at = i + 1, found.end()
+        if not tag:
             continue
-        if tag == "a":
-            in_link = 0 if close else 1
+        if tag == "a" and end:
+            link_end = end
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -110,8 +125,7 @@ def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         if tag in ARTICLE:
             marked = True
             article = max(0, article + (-1 if close else 1))
-    if not skipped:
-        parts.append(page[at:])
+    parts.append(page[at:])
     end_block()
     return lines, marked
 
@@ -146,7 +160,11 @@ def main_text(page: bytes | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(id_col, url_col, text, n_chars)`` for every page. A null or empty page has the text ''."""
+    """``(id_col, url_col, text, n_chars)`` for every page.
+
+    A null or empty page has the text ''. Repeated rows each get a result; an empty table gives no rows.
+    Pages of any length are read whole, in time that grows with their length alone.
+    """
 
     def rows(found: Iterator[tuple]) -> Iterable[tuple]:
         for key, url, page in found:
