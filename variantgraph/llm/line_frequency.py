@@ -4,8 +4,8 @@ Menus, licence notes and other boilerplate are lines that many documents of a ho
 normalised line is hashed and its distinct documents are counted per host; lines above the
 limit are removed, and a document that loses most of its words with them is rejected.
 
-Copies must not turn each other's prose into boilerplate. So near duplicates count as one document.
-They are told by fingerprints of the whole text: unrelated texts that share a notice count each.
+Copies must not turn each other's prose into boilerplate, so documents of a host with the same text
+count as one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantgraph.llm.simhash import near_duplicates
 from variantgraph.llm.text import map_rows, row_key, unused_names
 from variantgraph.operators.skew import rekeyed
 from variantgraph.session import written
@@ -28,7 +27,7 @@ NOT_IN_WORD_CHARS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))  # white space
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 MEASURES = (
-    "key long, host long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "key long, host long, origin long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, lines array<struct<line: long, words: int>>"
 )
 
@@ -118,20 +117,19 @@ def judge_documents(
     """
 
     def rows(documents: Iterator[tuple]) -> Iterable[tuple]:
-        for doc, key, host, text in documents:
-            yield doc, key, host, *measure(text)
+        for doc, key, host, origin, text in documents:
+            yield doc, key, host, origin, *measure(text)
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     host = F.xxhash64(F.col(host_col).isNull(), F.col(host_col))
-    source = docs.select(id_col, row_key(id_col, text_col).alias("key"), host.alias("host"), text_col)
+    source = docs.select(
+        id_col, row_key(id_col, text_col).alias("key"), host.alias("host"), F.xxhash64(text_col).alias("origin"), text_col
+    )
     measured = written(
         map_rows(source, f"`{id_col}` {kind}, {MEASURES}", rows).withColumn("row", F.monotonically_increasing_id()),
         "line-measures",
     )
-    groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
-    origins = groups.groupBy("key").agg(F.first("least_key").alias("origin"))
-    counted = measured.select("key", "host", "lines").join(rekeyed(origins, "key"), "key")
-    common = written(common_lines(counted, max_share, min_documents), "common-lines")
+    common = written(common_lines(measured, max_share, min_documents), "common-lines")
     lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     lost = (
         lines.join(common, ["host", "line"])
@@ -144,7 +142,7 @@ def judge_documents(
         measured.drop("lines").join(rekeyed(lost, "row"), "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= min_left * F.col("n_words")))
-        .drop("row", "host")
+        .drop("row", "host", "origin")
     )
 
 
