@@ -47,3 +47,25 @@ def test_new_version_moves_few_slots(spark, tmp_path):
     vs.save_map(spark, grown, str(tmp_path / "map"), 2)
     assert vs.load_map(spark, str(tmp_path / "map")) == (2, grown)
     assert vs.load_map(spark, str(tmp_path / "map"), 1) == (1, first)
+
+
+def test_numbers_of_slots_and_shards_change_both_ways(spark, tmp_path):
+    folder = str(tmp_path / "maps")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', int(id % 90)) AS text")
+    for shards, slots in [(6, 512), (6, 2048), (9, 2048), (4, 2048), (4, 256)]:
+        size = Counter()
+        for r in vs.shard_positions(docs, shards, slots=slots, folder=folder).collect():
+            size[r["shard"]] += r["size"]
+        assert sum(size.values()) == 3000 * 8 + sum(i % 90 for i in range(3000))
+        assert set(size) == set(range(shards)) and max(size.values()) < 1.1 * min(size.values())
+
+
+def test_version_cut_short_is_passed_over(spark, tmp_path):
+    folder = tmp_path / "maps"
+    (folder / "version=1" / "_temporary").mkdir(parents=True)
+    sizes = [5] * 64
+    first = vs.next_map(spark, str(folder), sizes, 4)
+    assert vs.load_map(spark, str(folder)) == (2, first)
+    (folder / "version=3").mkdir()
+    second = vs.next_map(spark, str(folder), sizes, 5)
+    assert vs.load_map(spark, str(folder)) == (4, second) and second != first

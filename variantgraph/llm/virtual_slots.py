@@ -48,16 +48,22 @@ def place_slots(sizes: list[int], shards: int) -> SlotMap:
 def rebalance(current: SlotMap, sizes: list[int], shards: int, tolerance: float = 0.01) -> SlotMap:
     """The next map: slots move from the fullest shard to the emptiest until they are near equal.
 
-    A slot moves only if that narrows the gap, so few do. ``shards`` may exceed the number in
-    use: new shards start empty and are filled first.
+    A slot moves only if that narrows the gap, so few do. The numbers of shards and slots may
+    change: new shards start empty and are filled first; new slots and those of shards that are gone
+    each go to the emptiest shard, the largest first.
     """
     if not current:
         return place_slots(sizes, shards)
-    placed = dict(current)
+    placed = {slot: shard for slot, shard in current.items() if slot < len(sizes) and shard < shards}
     slots_of: dict[int, set[int]] = {shard: set() for shard in range(shards)}
     for slot, shard in placed.items():
         slots_of[shard].add(slot)
     filled = {shard: sum(sizes[s] for s in slots) for shard, slots in slots_of.items()}
+    for slot in sorted(set(range(len(sizes))) - placed.keys(), key=lambda s: (-sizes[s], s)):
+        shard = min(filled, key=lambda s: (filled[s], s))
+        placed[slot] = shard
+        slots_of[shard].add(slot)
+        filled[shard] += sizes[slot]
     mean = sum(sizes) / shards
     while True:
         full = max(filled, key=lambda s: (filled[s], -s))
@@ -75,7 +81,7 @@ def rebalance(current: SlotMap, sizes: list[int], shards: int, tolerance: float
 
 
 def save_map(spark: SparkSession, placed: SlotMap, folder: str, version: int) -> None:
-    """Write a version of the map; an existing version is never overwritten."""
+    """Write a version of the map; an existing version is never overwritten, nor one whose writing was cut short."""
     rows = spark.createDataFrame(sorted(placed.items()), "virtual_slot int, shard int")
     rows.coalesce(1).write.mode("error").parquet(f"{folder.rstrip('/')}/version={version}")
 
@@ -103,8 +109,14 @@ def next_map(spark: SparkSession, folder: str | None, sizes: list[int], shards:
         return place_slots(sizes, shards)
     version, current = load_map(spark, folder)
     placed = rebalance(current, sizes, shards)
-    if placed != current:
-        save_map(spark, placed, folder, version + 1)
+    while placed != current:
+        version += 1
+        try:
+            save_map(spark, placed, folder, version)
+            break
+        except AnalysisException as error:  # an earlier run was stopped while it wrote this version
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
     return placed
 
 
@@ -148,8 +160,9 @@ def shard_positions(
 ) -> DataFrame:
     """``(id_col, size, text_crc32, virtual_slot, shard, position)``: where each document lies.
 
-    ``position`` counts from 0 without gaps inside a shard, in order of slot and id. ``folder`` as in
-    ``shard_documents``.
+    ``position`` counts from 0 without gaps inside a shard, in order of slot, id (null first) and text, so
+    rows with equal ids each get a position. A null text counts 8 bytes; an empty table gives no rows.
+    ``folder`` as in ``shard_documents``.
     """
     crc = F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     slotted = with_slots(docs, slots, id_col, text_col).select(
