@@ -1,8 +1,8 @@
 """Score texts with a probabilistic suffix tree over words.
 
 A word is predicted from the longest context of preceding words that the tree holds. A context is
-kept only if some word is much more likely after it than after its shorter form (a divergence
-test); all words not singled out share what is left in proportion to the shorter context's
+kept only if some word is so much more likely after it than after its shorter form that chance can't
+explain how often it is there (a divergence test); all words not singled out share what is left in proportion to the shorter context's
 distribution. The root predicts a word from its count c alone: (c + 1) / (N + V + 1), with N words
 in the training texts and V distinct ones. A text ends with an end symbol, which is also the first
 context.
@@ -15,6 +15,7 @@ to every task, all others are joined. Words and stretches are compared by 64-bit
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -181,13 +182,14 @@ class SuffixTree:
 
 
 def learn(
-    docs: DataFrame, counts: DataFrame, depth: int = 3, least: int = 2, least_ratio: float = 3.0, text_col: str = "text"
+    docs: DataFrame, counts: DataFrame, depth: int = 3, least: int = 3, least_gain: float = 4.0, text_col: str = "text"
 ) -> SuffixTree:
     """Learn a tree from all texts of ``docs``; ``counts`` are their ``word_counts``.
 
     ``depth``: the longest context in words. ``least``: how often a word must follow a context to be
-    looked at, however large the corpus. ``least_ratio``: a word is singled out after a context if it
-    is this many times as likely as after the shorter one; contexts without such a word are not kept.
+    looked at, however large the corpus. ``least_gain``: a word is singled out after a context if that makes
+    its occurrences there more likely by this much, as a natural logarithm, than the shorter context does;
+    contexts without such a word are not kept.
     """
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     scale = float(np.log10(n + v + 1))
@@ -207,7 +209,7 @@ def learn(
             .select("context", F.xxhash64("context", "shorter").alias("stretch"), "n", "n_context", "p_shorter", likely.alias("likely")),
             "stretches",
         )
-        singled = F.col("likely") >= least_ratio * F.pow(F.lit(10.0), "p_shorter")
+        singled = F.col("n") * (F.ln("likely") - F.col("p_shorter") * math.log(10)) >= least_gain
         left = F.greatest(1 - F.sum("likely"), F.lit(1e-6)) / F.greatest(1 - F.sum(F.pow(F.lit(10.0), "p_shorter")), F.lit(1e-6))
         rest = written(
             found.where(singled).groupBy("context").agg(F.first("n_context").alias("n"), F.log10(left).alias("rest")), "contexts"
@@ -230,7 +232,7 @@ def learn(
 
 
 def score_texts(
-    docs: DataFrame, tree: SuffixTree, common_share: float = 4e-6, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tree: SuffixTree, common_share: float = 1e-6, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(id_col, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
 
