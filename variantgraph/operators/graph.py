@@ -114,13 +114,19 @@ def graph_of_relations(relations: DataFrame) -> Graph:
     Edge ids are computed from the keys directly, so no join is needed; the vertex table
     carries the collision check.
     """
-    vertices = distinct_keys_with_ids(_sides(relations), ["program", "class"])
-    edges = relations.select(
-        key_id("program1", "class1").alias("src"),
-        key_id("program2", "class2").alias("dst"),
-        "type",
+    return Graph(relation_classes(relations), relation_links(relations))
+
+
+def relation_classes(relations: DataFrame) -> DataFrame:
+    """``(id, program, class)`` of every class on either side of the relations."""
+    return distinct_keys_with_ids(_sides(relations), ["program", "class"]).select("id", "program", "class")
+
+
+def relation_links(relations: DataFrame) -> DataFrame:
+    """``(src, dst, type)`` of every relation."""
+    return relations.select(
+        key_id("program1", "class1").alias("src"), key_id("program2", "class2").alias("dst"), "type"
     )
-    return Graph(vertices.select("id", "program", "class"), edges)
 
 
 def relation_graph(exports: DataFrame) -> Graph:

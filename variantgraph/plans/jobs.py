@@ -28,6 +28,7 @@ from variantgraph.sources.tables import (
     unusable_exports,
     usable_exports,
 )
+from variantgraph.streaming import intake
 
 
 def read_comparisons(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
@@ -181,6 +182,16 @@ def comparison_validation_job(spark: SparkSession, input_path: str, output: str)
     return _stored(rel.comparison_validation(rows), f"{output}/report")
 
 
+def comparison_intake_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Comparison files not taken in before to ``accepted`` rows, and to ``null_keys`` and ``broken`` what can't be used.
+
+    Returns the report of all files so far: how many of their rows went where, and needed columns that
+    they lack. Run it again as files arrive; see ``streaming.intake``.
+    """
+    intake.start_intake(spark, input_path, output, f"{output}/progress").awaitTermination()
+    return intake.file_report(spark, output).drop("version")
+
+
 def relation_change_job(spark: SparkSession, input_path: str, earlier_path: str, output: str,
                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Comparisons and earlier exports (both parquet) to ``changes``: relations added, removed or retyped."""

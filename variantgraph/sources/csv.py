@@ -9,6 +9,9 @@ which would change class names ending in a blank).
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,43 +73,106 @@ def read_csv(spark: SparkSession, path: str | list[str], header: bool, schema: s
     return df.select(*cols)
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Files under ``path``, sub-folders included, by the columns their first line names."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value",
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
-    )
-    found: dict[tuple[str, ...], list[str]] = {}
-    for r in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
-        columns = next(csv.reader([r["header"].lstrip("\ufeff")]), [])
-        found.setdefault(tuple(c.strip() for c in columns), []).append(r["file"])
-    return found
+@dataclass(frozen=True)
+class FileHeader:
+    """A CSV file and the columns that its first line names; ``file`` is how rows refer to it."""
 
+    path: str
+    file: str
+    columns: tuple[str, ...]
 
-def _read_by_header(spark: SparkSession, path: str, needed: list[str], **options) -> DataFrame:
-    """Comparison files read each with its own order of columns; extra columns are left out."""
-    parts = []
-    for columns, files in files_by_header(spark, path).items():
-        missing = [c for c in needed if c not in columns]
-        if missing:
-            raise ValueError(f"comparison files lack columns {missing}: {files[:5]}")
-        names = [*needed, *(["input_file"] if options.get("file_col") else [])]
-        parts.append(read_csv(spark, files, header=True, **options).select(*names))
-    if not parts:
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """All files under ``path``, sub-folders included; nothing of them is read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    return sorted(r["path"] for r in found.collect())
+
+
+def file_headers(spark: SparkSession, paths: list[str]) -> list[FileHeader]:
+    """The header of each file. Only the head of a file is read, however long it is."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def read(path: str) -> FileHeader:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        stream = place.getFileSystem(conf).open(place)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+        columns = next(csv.reader([line.lstrip("\ufeff")]), [])
+        return FileHeader(path, place.toUri().toString(), tuple(c.strip() for c in columns))
+
+    with ThreadPoolExecutor(32) as readers:
+        return list(readers.map(read, paths))
+
+
+def read_by_header(spark: SparkSession, headers: list[FileHeader], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of all files as text, bound by each file's header, with ``input_file`` and ``broken``.
+
+    Columns that a file lacks are null. ``broken`` is the text of a row with fewer or more fields than its
+    header, else null. Files are read by position, in one pass for all with equally many columns.
+    """
+    text = ", ".join(f"{c} string" for c in columns)
+    result = spark.createDataFrame([], f"{text}, input_file string, broken string")
+    for width in sorted({len(h.columns) for h in headers}):
+        alike = [h for h in headers if len(h.columns) == width]
+        fields = [f"c{i}" for i in range(width)]
+        rows = (
+            spark.read.options(**READ_OPTIONS).option("header", "true").option("emptyValue", EMPTY_MARK)
+            .option("columnNameOfCorruptRecord", "broken")
+            .schema(", ".join(f"{c} string" for c in [*fields, "broken"]))
+            # Broken rows are told by their fields, so all are read even where a query needs few.
+            .option("columnPruning", "false")
+            .csv([h.path for h in alike])
+            .select(
+                F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("input_file"),
+                F.when(F.col("broken").isNotNull(), F.concat("broken", F.coalesce(F.left("c0", F.lit(0)), F.lit("")))).alias("broken"),
+            )
+        )
+        places = spark.createDataFrame(
+            [(h.file, [h.columns.index(c) if c in h.columns else -1 for c in columns]) for h in alike],
+            "input_file string, places array<int>",
+        )
+        values = [F.get("fields", F.get("places", F.lit(i))) for i in range(len(columns))]
+        result = result.unionByName(
+            rows.join(places, "input_file").select(
+                *[F.when(v == EMPTY_MARK, F.lit("")).otherwise(v).alias(c) for v, c in zip(values, columns)], "input_file", "broken"
+            )
+        )
+    return result
+
+
+def _needed_headers(spark: SparkSession, path: str, needed: Sequence[str]) -> list[FileHeader]:
+    headers = file_headers(spark, files_below(spark, path))
+    if not headers:
         raise ValueError(f"no comparison files in {path}")
-    return reduce(DataFrame.unionByName, parts)
+    lacking = {h.path: missing for h in headers if (missing := [c for c in needed if c not in h.columns])}
+    if lacking:
+        raise ValueError(f"comparison files lack columns: {dict(list(lacking.items())[:5])}")
+    return headers
 
 
 def read_comparisons_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Comparison CSV files with a header: columns bound by each file's header, types inferred
     from the data (the scores become double; 'NaN' reads as NaN, an empty field as null)."""
-    return _read_by_header(spark, path, COMPARISON_COLUMNS, infer=True, sampling_ratio=sampling_ratio)
+    by_order: dict[tuple[str, ...], list[str]] = {}
+    for h in _needed_headers(spark, path, COMPARISON_COLUMNS):
+        by_order.setdefault(h.columns, []).append(h.path)
+    parts = []
+    for columns, files in by_order.items():
+        rows = read_csv(spark, files, header=True, infer=True, sampling_ratio=sampling_ratio)
+        parts.append(rows.toDF(*columns).select(*COMPARISON_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_comparisons_text(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
     """Comparison CSV files with a header, as the 17 declared text columns bound by each file's
-    header, plus the file each row came from. A file that lacks a column fails the read by name."""
-    return _read_by_header(spark, path, COMPARISON_COLUMNS, file_col="input_file" if with_file else None)
+    header, plus the file each row came from. A file that lacks a column fails the read by name.
+
+    Rows that don't fit their header are left out; ``streaming.intake`` keeps and reports them.
+    """
+    rows = read_by_header(spark, _needed_headers(spark, path, COMPARISON_COLUMNS), COMPARISON_COLUMNS)
+    return rows.where("broken IS NULL").select(*COMPARISON_COLUMNS, *(["input_file"] if with_file else []))
 
 
 def read_relation_exports(spark: SparkSession, path: str, header: bool = False, with_file: bool = True) -> DataFrame:
