@@ -10,12 +10,12 @@ def make_graph(spark, vertices, edges) -> Graph:
     return class_graph(spark.createDataFrame(vertices, VERTEX_DDL), spark.createDataFrame(edges, EDGE_DDL))
 
 
-# Three small shops: a ring of four typed relations over all of them, a pair linked by 'none' only,
-# and a class on its own.
-THREE_PROGRAMS_V = [(11, "p1", "Cart"), (12, "p1", "Log"), (13, "p2", "Cart"), (14, "p2", "Order"),
-                    (15, "p3", "Bill"), (16, "p3", "Log"), (17, "p1", "Main")]
-THREE_PROGRAMS_E = [(11, 13, "parametric"), (13, 14, "subtyping"), (14, 15, "parametric"), (11, 15, "overloading"),
-                    (12, 16, "none")]
+# Sales programs. Three baskets are related in a triangle, with a till and a tax class hanging on it in a
+# row; two price classes are related both ways; an admin class has a 'none' link to one of them.
+SALES_V = [(21, "web", "Basket"), (22, "web", "Price"), (23, "web", "Tax"), (28, "web", "Admin"),
+           (24, "app", "Basket"), (25, "app", "Price"), (26, "kiosk", "Basket"), (27, "kiosk", "Till")]
+SALES_E = [(21, 24, "parametric"), (24, 26, "subtyping"), (26, 21, "parametric"), (27, 26, "overloading"),
+           (23, 27, "parametric"), (22, 25, "subtyping"), (25, 22, "overloading"), (28, 25, "none")]
 
 # A path 31 - 34 - 32 - 35, every vertex in its own program.
 PATH_V = [(31, "k", "Item"), (32, "l", "Item"), (34, "m", "Item"), (35, "n", "Item")]

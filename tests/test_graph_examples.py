@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from graphs import CLIQUES_E, CLIQUES_V, PATH_E, PATH_V, THREE_PROGRAMS_E, THREE_PROGRAMS_V, make_graph
+from graphs import CLIQUES_E, CLIQUES_V, PATH_E, PATH_V, SALES_E, SALES_V, make_graph
 from variantgraph.operators import components as comp
 from variantgraph.operators import graph as gr
 from variantgraph.operators import metrics as met
@@ -12,8 +12,8 @@ from variantgraph.operators import traversal as trav
 
 
 @pytest.fixture(scope="module")
-def three(spark):
-    return make_graph(spark, THREE_PROGRAMS_V, THREE_PROGRAMS_E)
+def sales(spark):
+    return make_graph(spark, SALES_V, SALES_E)
 
 
 def typed_only(g):
@@ -24,80 +24,85 @@ def approx(x):
     return pytest.approx(x, rel=1e-12, abs=1e-12)
 
 
-def test_components_and_scores(spark, three):
-    labels = comp.connected_components(three)
-    assert {r.id: r.component for r in labels.collect()} == {11: 11, 13: 11, 14: 11, 15: 11, 12: 12, 16: 12, 17: 17}
-    scores = {r.group_id: r for r in met.similarity_degree(three, labels).collect()}
-    big = scores[11]
-    assert (big.k, big.m_color) == (4, 3)
-    assert (big.ps, big.ss, big.os, big.ns) == (approx(1 / 3), approx(1 / 6), approx(1 / 6), 0.0)
-    assert (scores[12].k, scores[12].ns) == (2, 1.0)
-    typed = typed_only(three)
+def test_components_and_scores(spark, sales):
+    labels = comp.connected_components(sales)
+    assert {r.id: r.component for r in labels.collect()} == {21: 21, 23: 21, 24: 21, 26: 21, 27: 21, 22: 22, 25: 22, 28: 22}
+    scores = {r.group_id: r for r in met.similarity_degree(sales, labels).collect()}
+    baskets, prices = scores[21], scores[22]
+    assert (baskets.k, baskets.m_color, prices.k, prices.m_color) == (5, 3, 3, 2)
+    assert (baskets.ps, baskets.ss, baskets.os, baskets.ns) == (approx(0.3), approx(0.1), approx(0.1), 0.0)
+    assert (prices.ps, prices.ss, prices.os, prices.ns) == (0.0, approx(1 / 3), approx(1 / 3), approx(1 / 3))
+    typed = typed_only(sales)
     alone = {r.group_id: r for r in met.similarity_degree(typed, comp.connected_components(typed)).collect()}
-    assert alone[12].k == 1 and alone[12].ps is None and alone[16].ns is None
+    assert (alone[22].k, alone[22].ss, alone[22].ns) == (2, 1.0, 0.0)
+    assert alone[28].k == 1 and alone[28].ps is None and alone[28].ns is None
+
+
+KIOSK = (2, 1, 1 / 2, 1, 0)
 
 
 @pytest.mark.parametrize(
     "none_connects, m, expected",
     [
-        (False, 2, {"p1": (3, 1 / 3, 0, 1 / 3, 2 / 3), "p2": (2, 1, 1, 0, 0), "p3": (2, 1 / 2, 0, 1 / 2, 1 / 2)}),
-        (True, 2, {"p1": (3, 1 / 3, 0, 1 / 3, 2 / 3), "p3": (2, 1 / 2, 0, 1 / 2, 1 / 2)}),
-        (False, 3, {"p1": (3, 1 / 3, 0, 1 / 3, 2 / 3), "p2": (2, 1, 1, 0, 0)}),
-        (True, 3, {"p1": (3, 1 / 3, 0, 1 / 3, 1 / 3), "p3": (2, 1 / 2, 0, 1 / 2, 0)}),
-        (False, 4, {"p1": (3, 0, 0, 0, 2 / 3), "p2": (2, 0, 0, 0, 0)}),
+        (False, 2, {"web": (4, 3 / 4, 1 / 4, 1 / 4, 1 / 4), "app": (2, 1 / 2, 1, 1 / 2, 0), "kiosk": KIOSK}),
+        (True, 2, {"web": (4, 3 / 4, 1 / 4, 1 / 4, 1 / 4), "app": (2, 1 / 2, 1, 1 / 2, 0), "kiosk": KIOSK}),
+        (False, 3, {"web": (4, 3 / 4, 0, 0, 1 / 4), "app": (2, 1 / 2, 1 / 2, 0, 0), "kiosk": KIOSK}),
+        (True, 3, {"web": (4, 3 / 4, 0, 0, 0), "app": (2, 1 / 2, 1 / 2, 0, 0), "kiosk": KIOSK}),
+        (False, 4, {"web": (4, 0, 0, 0, 1 / 4), "app": (2, 0, 0, 0, 0), "kiosk": (2, 0, 0, 0, 0)}),
     ],
 )
-def test_variability(spark, three, none_connects, m, expected):
-    out = {r.program: r for r in met.variability_degree(three, m, none_connects).collect()}
+def test_variability(spark, sales, none_connects, m, expected):
+    out = {r.program: r for r in met.variability_degree(sales, m, none_connects).collect()}
+    assert set(out) == set(expected)
     for program, (k, pv, sv, ov, psv) in expected.items():
         r = out[program]
         assert (r.k, r.pv, r.sv, r.ov, r.psv) == (k, approx(pv), approx(sv), approx(ov), approx(psv))
 
 
-def test_rank_by_similarity(spark, three):
-    ranked = met.rank_by_similarity(met.m_color_components(three, 2)).orderBy("program", "rank").collect()
+def test_rank_by_similarity(spark, sales):
+    ranked = met.rank_by_similarity(met.m_color_components(sales, 2)).orderBy("program", "rank").collect()
     assert [(r.program, r["class"], r.rank) for r in ranked] == [
-        ("p1", "Cart", 1), ("p2", "Cart", 1), ("p2", "Order", 2), ("p3", "Bill", 1),
+        ("app", "Price", 1), ("app", "Basket", 2), ("kiosk", "Basket", 1), ("kiosk", "Till", 2),
+        ("web", "Price", 1), ("web", "Basket", 2), ("web", "Tax", 3),
     ]
-    report = {r.program: list(r.classes) for r in met.variability_report(three, 2).collect()}
-    assert report == {"p1": ["Cart"], "p2": ["Cart", "Order"], "p3": ["Bill"]}
-
-
-def test_component_helpers(spark, three):
-    labels = comp.connected_components(three)
-    seeds = spark.createDataFrame([(14,), (42,)], "seed long")
-    out = comp.component_of_vertex(three, labels, seeds).collect()
-    assert [(r.seed, r.component, r.n_vertices, r.n_edges) for r in out] == [(14, 11, 4, 4)]
-    wanted = spark.createDataFrame([(11,), (13,)], "label long")
-    assert sorted(r.id for r in comp.component_by_id(labels, wanted).collect()) == [11, 13, 14, 15]
-    ego = comp.ego_network(three, spark.createDataFrame([(11,)], "seed long")).collect()[0]
-    assert (ego.n_members, ego.n_edges) == (3, 2)
-
-
-def test_is_connected_per_group(spark, three):
-    g = three
-    grouped = g.with_edges(g.edges)
-    v = g.vertices.withColumn("program", F.when(F.col("id").isin(11, 13, 14, 15), "A").when(F.col("id") == 12, "B").otherwise("C"))
-    g2 = gr.Graph(v, grouped.edges)
-    labels = comp.component_labels(v, comp.edges_within_groups(g2, "program"))
-    out = {r.program: r.connected for r in comp.is_connected(g2, labels, "program").collect()}
+    report = {r.program: list(r.classes) for r in met.variability_report(sales, 2).collect()}
+    assert report == {"app": ["Price", "Basket"], "kiosk": ["Basket", "Till"], "web": ["Price", "Basket", "Tax"]}
+
+
+def test_component_helpers(spark, sales):
+    labels = comp.connected_components(sales)
+    seeds = spark.createDataFrame([(24,), (42,)], "seed long")
+    out = comp.component_of_vertex(sales, labels, seeds).collect()
+    assert [(r.seed, r.component, r.n_vertices, r.n_edges) for r in out] == [(24, 21, 5, 5)]
+    wanted = spark.createDataFrame([(21,), (24,)], "label long")
+    assert sorted(r.id for r in comp.component_by_id(labels, wanted).collect()) == [21, 23, 24, 26, 27]
+    ego = comp.ego_network(sales, spark.createDataFrame([(26,)], "seed long")).collect()[0]
+    assert (ego.n_members, ego.n_edges) == (4, 4)
+
+
+def test_is_connected_per_group(spark, sales):
+    group = F.when(F.col("id").isin(21, 24, 26), "A").when(F.col("id") == 28, "B").otherwise("C")
+    g = gr.Graph(sales.vertices.withColumn("program", group), sales.edges)
+    labels = comp.component_labels(g.vertices, comp.edges_within_groups(g, "program"))
+    out = {r.program: r.connected for r in comp.is_connected(g, labels, "program").collect()}
     assert out == {"A": True, "B": False, "C": False}
 
 
-def test_bfs_and_paths(spark, three):
-    req = spark.createDataFrame([(1, 11, None, 5), (2, 11, None, 1), (3, 11, 14, None), (4, 15, 11, None), (5, 40, 11, None)],
+def test_bfs_and_paths(spark, sales):
+    req = spark.createDataFrame([(1, 23, None, 5), (2, 23, None, 1), (3, 23, 21, None), (4, 21, 23, None), (5, 40, 21, None)],
                                 "request_id long, src_id long, dst_id long, max_hops int")
-    dist = {(r.request_id, r.id): r.dist for r in trav.bfs_distances(three, req).collect()}
-    assert {k: v for k, v in dist.items() if k[0] == 1} == {(1, 11): 0, (1, 13): 1, (1, 15): 1, (1, 14): 2}
-    assert {k for k in dist if k[0] == 2} == {(2, 11), (2, 13), (2, 15)}
-    order = [r.id for r in trav.bfs_order(three, req).where("request_id = 1").orderBy("pos").collect()]
-    assert order == [11, 13, 15, 14]
-    paths = {r.request_id: list(r.path) for r in trav.shortest_path(three, req).collect()}
-    assert paths == {3: [11, 13, 14], 4: [], 5: []}
+    dist = {(r.request_id, r.id): r.dist for r in trav.bfs_distances(sales, req).collect()}
+    assert {k: v for k, v in dist.items() if k[0] == 1} == {(1, 23): 0, (1, 27): 1, (1, 26): 2, (1, 21): 3, (1, 24): 4}
+    assert {k for k in dist if k[0] == 2} == {(2, 23), (2, 27)}
+    order = [r.id for r in trav.bfs_order(sales, req).where("request_id = 1").orderBy("pos").collect()]
+    assert order == [23, 27, 26, 21, 24]
+    paths = {r.request_id: list(r.path) for r in trav.shortest_path(sales, req).collect()}
+    assert paths == {3: [23, 27, 26, 21], 4: [], 5: []}
 
 
-def test_connected_sets_of_example(spark, three):
-    assert mine.connected_sets(three).count() == 10
+def test_connected_sets_of_example(spark, sales):
+    # 13 around the triangle and its tail, 3 around the prices.
+    assert mine.connected_sets(sales).count() == 16
 
 
 def test_connected_sets_of_path(spark):
@@ -124,8 +129,9 @@ def test_cliques(spark):
     assert tri == {1: 1, 2: 2, 3: 2, 4: 1, 5: 0, 6: 0}
 
 
-def test_example_graph_cliques_are_its_edges_and_lone_vertex(spark, three):
-    assert mine.maximal_cliques(three).count() == 6
+def test_example_graph_cliques_are_its_triangle_and_other_edges(spark, sales):
+    cliques = {tuple(r.members) for r in mine.maximal_cliques(sales).collect()}
+    assert cliques == {(21, 24, 26), (26, 27), (23, 27), (22, 25), (25, 28)}
 
 
 def test_subsets(spark):

@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.functions.labels import NO_RELATION, OVERLOADING_TYPE, PARAMETRIC, SUBTYPING
+from variantgraph.functions.labels import NO_RELATION, OVERLOADING_TYPE, PARAMETRIC, SUBTYPING, is_not_none_type
+from variantgraph.operators import bridges
 from variantgraph.operators import components as comp
 from variantgraph.operators import graph as gr
 from variantgraph.operators import metrics as met
@@ -322,6 +323,12 @@ def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.neighbors(_class_graph(spark, data_dir))
 
 
+def bridge_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of classes whose relations alone hold a component together: one wrong relation can merge components."""
+    g = _class_graph(spark, data_dir)
+    return bridges.bridge_relations(g.with_edges(g.edges.where(is_not_none_type("type"))))
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the least id of its weak component."""
     return comp.connected_components(_stored_class_graph(spark, data_dir))

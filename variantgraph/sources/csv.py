@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from variantgraph.sources.tables import COMPARISON_COLUMNS, EXPORT_DDL, RELATION_DDL
+from variantgraph.sources.tables import COMPARISON_COLUMNS, EXPORT_DDL, PAIR_KEYS, RELATION_DDL
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -183,11 +183,15 @@ def read_relation_exports(spark: SparkSession, path: str, header: bool = False,
     return read_csv(spark, path, header=header, schema=EXPORT_DDL, file_col="export_file" if with_file else None)
 
 
-def append_relations(relations: DataFrame, folder: str, header: bool = False) -> None:
-    """Append relation rows to a folder of CSV part files, one program pair per part file
-    group; earlier parts are never touched."""
-    (relations.repartition("program1", "program2")
-     .write.mode("append").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(folder))
+def append_relations(relations: DataFrame, folder: str, header: bool = False, max_rows_per_file: int = 5_000_000) -> None:
+    """Append relation rows to a folder of CSV part files, each in order of program pair; earlier
+    parts are never touched.
+
+    Rows are dealt out by pair and class, so a pair with many rows is written by several tasks.
+    """
+    (relations.repartitionByRange(*PAIR_KEYS).sortWithinPartitions(*PAIR_KEYS)
+     .write.mode("append").options(**CSV_OPTIONS).option("header", str(header).lower())
+     .option("maxRecordsPerFile", max_rows_per_file).csv(folder))
 
 
 def read_relations(spark: SparkSession, folder: str, header: bool = False) -> DataFrame:
