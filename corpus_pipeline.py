@@ -1,4 +1,9 @@
-"""From raw documents to training shards: five stages, each written before the next reads it."""
+"""From raw documents to training shards: five stages, each written before the next reads it.
+
+Every stage takes an empty table and gives one. Null and empty texts are too short for the first stage, so no
+later stage meets them; a null source is a source of its own. Of repeated rows and of texts that differ little, those
+with the least id stay. Mixing may take a document several times or not at all; each copy is a row.
+"""
 
 from __future__ import annotations
 
