@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from variantgraph.functions.labels import DEFAULT_THRESHOLD
 from variantgraph.operators import components as comp
-from variantgraph.operators import followup
+from variantgraph.operators import followup, history, merging
 from variantgraph.operators import graph as gr
 from variantgraph.operators import metrics as met
 from variantgraph.operators import mining as mine
@@ -217,6 +217,27 @@ def method_counterparts_job(spark: SparkSession, input_path: str, output: str) -
     return _stored(followup.method_counterparts(spark.read.parquet(input_path)), f"{output}/counterparts")
 
 
+def variation_points_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """A comparison table to ``points``: members that only some of the programs with a class use."""
+    return _stored(merging.variation_points(spark.read.parquet(input_path)), f"{output}/points")
+
+
+def renamed_classes_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """A comparison table to ``pairs``: classes that another program holds under a different name."""
+    return _stored(merging.renamed_classes(spark.read.parquet(input_path)), f"{output}/pairs")
+
+
+def relation_history_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """A comparison table to ``history``: from when to when each class relation had which type."""
+    return _stored(history.relation_history(spark.read.parquet(input_path)), f"{output}/history")
+
+
+def feature_hierarchy_job(spark: SparkSession, input_path: str, output: str, input_format: str = "parquet") -> DataFrame:
+    """Exports to ``requirements``: which blocks of shared classes presuppose which others."""
+    graph = gr.relation_graph(read_exports(spark, input_path, input_format)).checkpointed()
+    return _stored(merging.block_requirements(met.program_blocks(graph)), f"{output}/requirements")
+
+
 def append_relations_job(spark: SparkSession, relations: DataFrame, folder: str) -> DataFrame:
     """Append relation rows to a folder of headerless CSV parts, grouped by program pair, and
     return the folder's rows read back by position."""
@@ -279,3 +300,23 @@ def next_comparisons_job_on_tables(spark: SparkSession, data_dir: str) -> DataFr
 def method_counterparts_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest counterparts of all methods, from the comparisons table."""
     return method_counterparts_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "counterparts"))
+
+
+def variation_points_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variation points of the comparisons table."""
+    return variation_points_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "variation-points"))
+
+
+def renamed_classes_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed classes of the comparisons table."""
+    return renamed_classes_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "renamed-classes"))
+
+
+def relation_history_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of the class relations of the comparisons table."""
+    return relation_history_job(spark, f"{data_dir}/method_comparisons.parquet", scratch_path(spark, "relation-history"))
+
+
+def feature_hierarchy_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requirements between the blocks of the exports table."""
+    return feature_hierarchy_job(spark, f"{data_dir}/relation_exports.parquet", scratch_path(spark, "feature-hierarchy"))
