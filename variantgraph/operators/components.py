@@ -41,7 +41,8 @@ def _star_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
 def _large_star(e: DataFrame) -> DataFrame:
     # Each vertex's least neighbour-or-self; every larger neighbour is re-linked to it.
     least = e.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
-    return e.join(rekeyed(least, "lo"), "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    # Pairs can come out several times; the small star that follows drops repeats.
+    return e.join(rekeyed(least, "lo"), "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -55,10 +56,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every vertex has at most one smaller neighbour and that one has none."""
-    parents = e.groupBy("hi").agg(F.count("*").alias("d"))
-    several = parents.where(F.col("d") > 1).select("hi")
-    chained = e.join(parents.select(F.col("hi").alias("lo")), "lo", "left_semi").select("hi")
-    return several.unionByName(chained).isEmpty()
+    ends = F.explode(F.array(F.struct(F.col("hi").alias("id"), F.lit(2).alias("as")), F.struct(F.col("lo").alias("id"), F.lit(1).alias("as"))))
+    # 2 for each smaller neighbour, and 1 more if it is itself one.
+    weight = F.sum(F.when(F.col("as") == 2, 2).otherwise(0)) + F.max(F.when(F.col("as") == 1, 1).otherwise(0))
+    return e.select(ends.alias("v")).select("v.*").groupBy("id").agg(weight.alias("w")).where("w > 2").isEmpty()
 
 
 def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -104,7 +104,11 @@ def oriented(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def triangles(edges: DataFrame) -> DataFrame:
     """``(x, y, z)``: each triangle of the simple undirected graph once."""
     forward, _ = oriented(simple_undirected(edges))
-    forward = forward.checkpoint(eager=True)
+    return triangles_of(forward.checkpoint(eager=True))
+
+
+def triangles_of(forward: DataFrame) -> DataFrame:
+    """The triangles of a graph given by its written, :func:`oriented` pairs."""
     f1 = forward.select(F.col("u").alias("x"), F.col("v").alias("y"))
     f2 = forward.select(F.col("u").alias("x"), F.col("v").alias("z"))
     wedges = f1.join(f2, "x").where(F.col("y") != F.col("z"))
@@ -160,7 +164,7 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     forward = forward.checkpoint(eager=True)
     # Later neighbours of every vertex, and each vertex's neighbours inside P(seed).
     later = forward.groupBy("u").agg(F.collect_list("v").alias("P"))
-    tri = triangles(graph.edges)
+    tri = triangles_of(forward)
     local = (
         tri.select(F.col("x").alias("seed"), F.explode(F.array(
             F.struct(F.col("y").alias("w"), F.col("z").alias("n")),

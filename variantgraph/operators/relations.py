@@ -175,27 +175,35 @@ def approx_distinct_classes(comparisons: DataFrame, relative_error: float = 0.01
 def comparison_validation(comparisons: DataFrame) -> DataFrame:
     """Per comparison file: rows, null keys, no-match rows, unknown labels, repeats, time span.
 
-    Identical rows are first collapsed with their multiplicity (map-side combined), so the
-    per-file report is a second, tiny aggregation over that.
+    Identical rows are first collapsed with their multiplicity, by a SHA-256 digest of the whole row, so
+    long texts aren't shuffled. The per-file report is a second, tiny aggregation over that.
     """
-    cols = comparisons.columns
-    dup = comparisons.groupBy(*cols).agg(F.count("*").alias("_c"))
     null_key = (
         F.col("program1").isNull() | F.col("program2").isNull()
         | F.col("class1").isNull() | F.col("class2").isNull()
     )
     no_match = F.col("result").isNull() | (F.col("result") == F.lit(NO_MATCH))
     unknown = F.col("result").isNotNull() & ~F.col("result").isin(NO_MATCH, *MATCH_LABELS)
+    # Every value is preceded by its length, -1 for null, so different rows never give the same text.
+    texts = [F.col(c).cast("string") for c in comparisons.columns]
+    marked = [x for t in texts for x in (F.coalesce(F.char_length(t), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce(t, F.lit("")))]
+    digest = F.unhex(F.sha2(F.concat(*marked), 256))
+    # Equal rows agree on the flags and the time.
+    kinds = comparisons.select(
+        "source_file", digest.alias("row"), null_key.alias("null_key"), no_match.alias("no_match"), unknown.alias("unknown"), "compared_at"
+    ).groupBy("source_file", "row").agg(
+        F.count("*").alias("n"), *[F.bool_or(c).alias(c) for c in ("null_key", "no_match", "unknown")], F.min("compared_at").alias("compared_at")
+    )
 
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("_c")).otherwise(F.lit(0))).cast("long")
+    def weighted(flag):
+        return F.sum(F.when(F.col(flag), F.col("n")).otherwise(F.lit(0))).cast("long")
 
-    return dup.groupBy("source_file").agg(
-        F.sum("_c").cast("long").alias("n_rows"),
-        weighted(null_key).alias("n_null_key"),
-        weighted(no_match).alias("n_no_match"),
-        weighted(unknown).alias("n_unknown_label"),
-        F.sum(F.col("_c") - 1).cast("long").alias("n_repeated"),
+    return kinds.groupBy("source_file").agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        weighted("null_key").alias("n_null_key"),
+        weighted("no_match").alias("n_no_match"),
+        weighted("unknown").alias("n_unknown_label"),
+        F.sum(F.col("n") - 1).cast("long").alias("n_repeated"),
         F.min("compared_at").alias("first_at"),
         F.max("compared_at").alias("last_at"),
     )
