@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from variantgraph.operators.components import component_labels
 from variantgraph.operators.graph import Graph
 from variantgraph.operators.skew import rekeyed
+from variantgraph.session import written
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ def _subtree_sums(trees: DataFrame, links: DataFrame, seed: int) -> DataFrame:
                 "id", F.col("next").alias("up"), F.col("x").bitwiseXOR(F.coalesce("more_x", F.lit(0))).alias("x"),
                 (F.col("n") + F.coalesce("more_n", F.lit(0))).alias("n"),
             )
-            .checkpoint()
         )
+        sums = written(sums, "subtree-sums")
     return sums.select("id", "x", "n")
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantgraph.functions.labels import DEFAULT_THRESHOLD
+from variantgraph.functions.labels import DEFAULT_THRESHOLD, is_not_none_type
 from variantgraph.operators import components as comp
-from variantgraph.operators import followup, history, merging
+from variantgraph.operators import families, followup, history, merging
 from variantgraph.operators import graph as gr
 from variantgraph.operators import metrics as met
 from variantgraph.operators import mining as mine
@@ -238,6 +238,13 @@ def feature_hierarchy_job(spark: SparkSession, input_path: str, output: str, inp
     return _stored(merging.block_requirements(met.program_blocks(graph)), f"{output}/requirements")
 
 
+def class_families_job(spark: SparkSession, vertices_path: str, edges_path: str, output: str) -> DataFrame:
+    """A class graph (parquet) to ``families``: every class with its family of closely related classes."""
+    graph = gr.class_graph(spark.read.parquet(vertices_path), spark.read.parquet(edges_path))
+    related = graph.with_edges(graph.edges.where(is_not_none_type("type"))).checkpointed()
+    return _stored(families.class_families(related), f"{output}/families")
+
+
 def append_relations_job(spark: SparkSession, relations: DataFrame, folder: str) -> DataFrame:
     """Append relation rows to a folder of headerless CSV parts, grouped by program pair, and
     return the folder's rows read back by position."""
@@ -320,3 +327,9 @@ def relation_history_job_on_tables(spark: SparkSession, data_dir: str) -> DataFr
 def feature_hierarchy_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requirements between the blocks of the exports table."""
     return feature_hierarchy_job(spark, f"{data_dir}/relation_exports.parquet", scratch_path(spark, "feature-hierarchy"))
+
+
+def class_families_job_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of the class graph's tables."""
+    return class_families_job(spark, f"{data_dir}/class_vertices.parquet", f"{data_dir}/class_edges.parquet",
+                              scratch_path(spark, "class-families"))
