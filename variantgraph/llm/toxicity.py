@@ -81,8 +81,8 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def telling_features(sample: DataFrame, most: int, least_chi2: float) -> list[bytes]:
-    """Features whose presence goes with the label: chi-square over ``least_chi2``, strongest ``most``.
+def telling_features(sample: DataFrame, least_chi2: float) -> list[bytes]:
+    """Features whose presence goes with the label: chi-square over ``least_chi2``, strongest first.
 
     ``sample`` has ``text`` and ``toxic``. Presence is counted over all its documents.
     """
@@ -106,7 +106,7 @@ def telling_features(sample: DataFrame, most: int, least_chi2: float) -> list[by
     chi2 = n * agree * agree / ((a + b) * (n - a - b) * n_toxic * (n - n_toxic))
     sums = counted.groupBy("feature").agg(F.sum("a").cast("double").alias("a"), F.sum("b").cast("double").alias("b"))
     strong = sums.where(a + b < n).withColumn("chi2", chi2).where(F.col("chi2") > least_chi2)
-    return [bytes(r["feature"]) for r in strong.orderBy(F.desc("chi2"), "feature").limit(most).collect()]
+    return [bytes(r["feature"]) for r in strong.orderBy(F.desc("chi2"), "feature").collect()]
 
 
 def fit_logistic(
@@ -140,7 +140,6 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 30_000,
-    max_features: int = 3_000,
     least_chi2: float = 25.0,
     ridge: float = 0.5,
     fairness: float = 1.0,
@@ -151,6 +150,8 @@ def fit(
 ) -> ToxicityModel:
     """Fit a model to the documents with a label, at most about ``max_documents`` chosen by a hash of the id.
 
+    Every feature whose presence among them goes with the label, by a chi-square over ``least_chi2``, gets a weight.
+
     Null labels and ids are left out. Without labels of both kinds the score is one constant: the
     share of toxic labels, or 0.5 without any label.
     """
@@ -164,7 +165,7 @@ def fit(
         .join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("text", "toxic"),
         "toxicity-sample",
     )
-    features = telling_features(sample, max_features, least_chi2)
+    features = telling_features(sample, least_chi2)
     other = swaps(identity_terms)
     mentions = {f for term in other for f in word_features(term)}
     number = {f: i for i, f in enumerate(dict.fromkeys([*features, *sorted(mentions)]))}
