@@ -1,14 +1,14 @@
 """Ranked lexical search of many items in all documents at once, by two trees.
 
-A document is a vector over the items' terms: what each term adds to a score. Documents that share
-rare terms lie next to each other, and a tree above them holds the greatest value of every
-coordinate. Items lie in a tree too, whose nodes hold all terms of their items. The sum of a document node's values over
-an item node's terms is at least any score between the two; where it is below what the weakest item
-of the node needs for its list, the whole batch is left out. The lists are exact.
-
-Scores are whole numbers. With N documents that have terms, L terms in all and n in the document:
-``weight * (10^9 tf // (1000 tf + saturation m))``, summed over the item's terms, where
-``m = 100 - length_share + length_share n N // L`` and ``weight = floor(1000 ln((2N + 2) / (2 df + 1)))``.
+A document is a vector over the items' terms: what each term adds to a score. Documents that share rare
+terms lie next to each other, and a tree above them holds the greatest value of every coordinate. Items lie
+in a tree too, whose nodes hold all terms of their items. The sum of a document node's values over an item
+node's terms is at least any score between the two; where it is below what the weakest item of the node
+needs for its list, the whole batch is left out. The lists are exact.
+
+Scores are whole numbers. With N documents that have terms, L terms in all and n in the document: ``weight *
+(10^9 tf // (1000 tf + saturation m))``, summed over the item's terms, where ``m = 100 - length_share +
+length_share n N // L`` and ``weight = floor(1000 ln((2N + 2) / (2 df + 1)))``.
 """
 
 from __future__ import annotations

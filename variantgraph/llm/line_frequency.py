@@ -1,11 +1,11 @@
 """Quality rules from how often a line recurs across the documents of one host.
 
-Menus, licence notes and other boilerplate are lines that many documents of a host share. Every
-normalised line is hashed and its distinct documents are counted per host; lines above the
-limit are removed, and a document that loses most of its words with them is rejected.
+Menus, licence notes and other boilerplate are lines that many documents of a host share. Every normalised
+line is hashed and its distinct documents are counted per host; lines above the limit are removed, and a
+document that loses most of its words with them is rejected.
 
-Copies must not turn each other's prose into boilerplate, so documents of a host with the same text
-count as one.
+Copies must not turn each other's prose into boilerplate, so documents of a host with the same text count as
+one.
 """
 
 from __future__ import annotations

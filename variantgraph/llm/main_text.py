@@ -1,13 +1,13 @@
 """The main text of a web page, found by where its text is dense.
 
-Markup is stripped and the page becomes a list of text blocks, one per line. Text lengths are summed
-over a window sliding down the lines. Main text starts where the sum surges and ends where it dives
-to nothing; what lies between the first surge and the last dive is kept, short paragraphs included.
-
-Parts that a page itself declares to be something else (navigation, footers, forms, adverts, comments
-and the like) are left out, and the text goes on behind them. A part that is never closed is not left out,
-nor is a form around most of the page. Text of links counts for nothing, so the sum dives at a list of links.
-If a page marks its article, only lines inside it can be main text, and any text there is a surge.
+Markup is stripped and the page becomes a list of text blocks, one per line. Text lengths are summed over a
+window sliding down the lines. Main text starts where the sum surges and ends where it dives to nothing;
+what lies between the first surge and the last dive is kept, short paragraphs included.
+
+Parts that a page itself declares to be something else (navigation, footers, forms, adverts, comments and
+the like) are left out, and the text goes on behind them. A part that is never closed is not left out, nor
+is a form around most of the page. Text of links counts for nothing, so the sum dives at a list of links. If
+a page marks its article, only lines inside it can be main text, and any text there is a surge.
 """
 
 from __future__ import annotations

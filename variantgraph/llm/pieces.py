@@ -1,13 +1,13 @@
 """Encode texts with a merge-type SentencePiece model, and decode them, without its encoder.
 
-Merge-type encoding joins the best-scored pair of neighbours again and again, the leftmost first. Its
-result is found here without those merges: pieces are taken from left to right, the longest first,
-and a piece is accepted if merging its characters together with those of the piece before would
-leave the border between them. Where no piece fits, the last one is taken back and its end is marked
-in a bit field as failed, so no position is tried twice.
-
-A sequence of pieces is the encoder's own result exactly if this holds at every border: merges on the
-two sides of a border meet in the same order, whatever is merged elsewhere.
+Merge-type encoding joins the best-scored pair of neighbours again and again, the leftmost first. Its result
+is found here without those merges: pieces are taken from left to right, the longest first, and a piece is
+accepted if merging its characters together with those of the piece before would leave the border between
+them. Where no piece fits, the last one is taken back and its end is marked in a bit field as failed, so no
+position is tried twice.
+
+A sequence of pieces is the encoder's own result exactly if this holds at every border: merges on the two
+sides of a border meet in the same order, whatever is merged elsewhere.
 """
 
 from __future__ import annotations

@@ -1,14 +1,13 @@
 """How far the sources of a language differ from one another in the words they use.
 
-Every source has a smoothed share of each term, as whole numbers of a billionth. Two sources differ by
-``(p - q)^2 // (p + q)``, summed over all terms of the language, those that one or both of them lack
-included.
-
-The sums are built row by row from a table of counts. In each partition of the terms, a source looks
-up who else uses its terms and adds what they differ by into one dense row with a place for every other source; pairs of
-counts are never written out. A term that one side lacks has a share that depends on the side
-alone, so those parts are added from how often each count occurs, and corrected where both sides have
-the term.
+Every source has a smoothed share of each term, as whole numbers of a billionth. Two sources differ by ``(p
+- q)^2 // (p + q)``, summed over all terms of the language, those that one or both of them lack included.
+
+The sums are built row by row from a table of counts. In each partition of the terms, a source looks up who
+else uses its terms and adds what they differ by into one dense row with a place for every other source;
+pairs of counts are never written out. A term that one side lacks has a share that depends on the side
+alone, so those parts are added from how often each count occurs, and corrected where both sides have the
+term.
 """
 
 from __future__ import annotations

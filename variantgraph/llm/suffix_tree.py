@@ -1,16 +1,15 @@
 """Score texts with a probabilistic suffix tree over words.
 
-A word is predicted from the longest context of preceding words that the tree holds. A context is
-kept only if some word is so much more likely after it than after its shorter form that chance can't
-explain how often it is there (a divergence test); all words not singled out share what is left in proportion to the shorter context's
-distribution. The root predicts a word from its count c alone: (c + 1) / (N + V + 1), with N words
-in the training texts and V distinct ones. A text ends with an end symbol, which is also the first
-context.
-
-The tree grows with the corpus, so it is a table: every stretch of words that occurs in it, with
-what one occurrence adds to the score of a text. A text's score is the sum over its stretches.
-Stretches that make up a fixed share of the corpus or more can't be many, whatever its size; they go
-to every task, all others are joined. Words and stretches are compared by 64-bit hashes.
+A word is predicted from the longest context of preceding words that the tree holds. A context is kept only
+if some word is so much more likely after it than after its shorter form that chance can't explain how often
+it is there (a divergence test); all words not singled out share what is left in proportion to the shorter
+context's distribution. The root predicts a word from its count c alone: (c + 1) / (N + V + 1), with N words
+in the training texts and V distinct ones. A text ends with an end symbol, which is also the first context.
+
+The tree grows with the corpus, so it is a table: every stretch of words that occurs in it, with what one
+occurrence adds to the score of a text. A text's score is the sum over its stretches. Stretches that make up
+a fixed share of the corpus or more can't be many, whatever its size; they go to every task, all others are
+joined. Words and stretches are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
