@@ -1,12 +1,12 @@
 """Links that alone hold a component together.
 
-A spanning tree is grown in every component, from its vertex with the most neighbours. Every link outside the trees
-gets a random label, which both its ends carry. Labels are combined by exclusive or over each subtree:
-a link inside the subtree cancels itself out, one that leaves it doesn't. So what is left is 0 where no other
-link leads out of the subtree, and the tree link above it is a bridge.
+A spanning tree is grown in every component, from its vertex with the most neighbours. Every link outside
+the trees gets a random label, which both its ends carry. Labels are combined by exclusive or over each
+subtree: a link inside the subtree cancels itself out, one that leaves it doesn't. So what is left is 0
+where no other link leads out of the subtree, and the tree link above it is a bridge.
 
-Labels could cancel out by chance. The result is checked: with the bridges taken out, there must be
-exactly one component more for each of them, which holds for bridges alone. Otherwise other labels are drawn.
+Labels could cancel out by chance. The result is checked: with the bridges taken out, there must be exactly
+one component more for each of them, which holds for bridges alone. Otherwise other labels are drawn.
 
 Growing the trees takes as many rounds as the longest way from a root; summing up the subtrees takes the
 logarithm of that, since each vertex passes its sum on to ancestors twice as far away in every round.

@@ -1,10 +1,10 @@
 """Families of closely related classes that stay apart where a few wrong relations link them.
 
-A grouping pays for every linked pair that it splits and for every unlinked pair that it joins. Starting from
-single classes, each round finds every change that lowers the cost: two families merge, a class moves to a
-linked family, or it leaves for one of its own. A change is made if none touching the same families saves more, so all
-changes of a round hold together and the cost falls until nothing is left to gain. A family that came
-apart on the way is split, which also saves.
+A grouping pays for every linked pair that it splits and for every unlinked pair that it joins. Starting
+from single classes, each round finds every change that lowers the cost: two families merge, a class moves
+to a linked family, or it leaves for one of its own. A change is made if none touching the same families
+saves more, so all changes of a round hold together and the cost falls until nothing is left to gain. A
+family that came apart on the way is split, which also saves.
 """
 
 from __future__ import annotations

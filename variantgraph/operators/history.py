@@ -1,8 +1,8 @@
 """How the relation of two classes changed as their methods were compared again.
 
-A comparison of two methods holds until the same methods are compared anew. Each one adds its label
-to its class pair when it begins and takes it away when it ends; running sums of these changes give
-the label counts, and so the relation type, at any time.
+A comparison of two methods holds until the same methods are compared anew. Each one adds its label to its
+class pair when it begins and takes it away when it ends; running sums of these changes give the label
+counts, and so the relation type, at any time.
 """
 
 from __future__ import annotations
