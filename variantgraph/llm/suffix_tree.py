@@ -143,6 +143,8 @@ def _repeated_stretches(docs: DataFrame, length: int, sieve: Sieve, least: int,
         def summed() -> Iterator[pa.RecordBatch]:
             pairs = np.concatenate(held, axis=1)
             _, first, n = np.unique(pair_hash(*pairs), return_index=True, return_counts=True)
+            order = np.argsort(pairs[0, first], kind="stable")  # neighbours with one context take less room
+            first, n = first[order], n[order]
             for start in range(0, len(first), 1 << 16):
                 context, shorter = pairs[:, first[start : start + (1 << 16)]].view(np.int64)
                 yield pa.RecordBatch.from_pydict({"context": context, "shorter": shorter, "n": n[start : start + (1 << 16)]})
@@ -163,7 +165,9 @@ def _repeated_stretches(docs: DataFrame, length: int, sieve: Sieve, least: int,
             yield from summed()
 
     counted = docs.select(text_col).mapInArrow(count, "context long, shorter long, n long")
-    return counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # Each task has added up its own, so adding up once more before the shuffle would save nothing.
+    dealt = counted.repartition("context", "shorter")
+    return dealt.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 @dataclass
@@ -243,11 +247,12 @@ def score_texts(
     """
     least = max(2, int(tree.n_words * common_share))
     values = tree.stretches.select("stretch", "n", "root", (F.col("root") + F.col("gain") + F.col("rest")).alias("all"))
-    common = values.where(F.col("n") >= least).orderBy("stretch").toArrow()
+    often = values.where(F.col("n") >= least)
+    common = often.orderBy("stretch").toArrow()
     keys = common["stretch"].to_numpy()
     rare = values.where(F.col("n") < least)
     sent = docs.sparkSession.sparkContext.broadcast(
-        (keys, common["root"].to_numpy(), common["all"].to_numpy(), Sieve(rare, "stretch"))
+        (keys, common["root"].to_numpy(), common["all"].to_numpy(), Sieve(often, "stretch"), Sieve(rare, "stretch"))
     )
     depth = tree.depth
 
@@ -282,7 +287,7 @@ def score_texts(
 
 def _score_batch(common: tuple, depth: int, vocabulary: Vocabulary, batch: list[tuple]) -> Iterator[tuple]:
     """What common stretches add to each text, and its stretches that are to be joined."""
-    keys, root_of, all_of, sieve = common
+    keys, root_of, all_of, often, sieve = common
     stretches, lengths = vocabulary.sequences([text for _, text in batch])
     before, text = _before(lengths), np.repeat(np.arange(len(lengths)), lengths)
     found, root, total = (np.zeros(len(batch)) for _ in range(3))
@@ -292,9 +297,13 @@ def _score_batch(common: tuple, depth: int, vocabulary: Vocabulary, batch: list[
         there = before >= max(1, length)
         hashes, owner = stretches[there], text[there]
         if len(keys):
-            at = np.minimum(np.searchsorted(keys, hashes.view(np.int64)), len(keys) - 1)
-            known = keys[at] == hashes.view(np.int64)
-            at, by = at[known], owner[known]
+            tried = np.flatnonzero(often.may_hold(hashes))
+            wanted = hashes[tried].view(np.int64)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found_at = keys[at] == wanted
+            known = np.zeros(len(hashes), bool)
+            known[tried[found_at]] = True
+            at, by = at[found_at], owner[known]
             root += np.bincount(by, root_of[at], len(batch))
             total += np.bincount(by, all_of[at], len(batch))
             if not length:
