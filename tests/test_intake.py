@@ -96,3 +96,8 @@ def test_versions_show_once_they_are_whole(spark, tmp_path):
     (tmp_path / "table" / "data" / "version=3" / "part=x").mkdir(parents=True)
     assert sorted(map(tuple, read_versions(spark, folder, "x int").collect())) == [(0, 0), (1, 1), (2, 2)]
     assert [r["x"] for r in read_versions(spark, folder, "x int", first=1, last=1).collect()] == [1]
+
+
+def test_rows_of_a_file_named_without_scheme(spark, landing, tmp_path):
+    intake.take_in(spark, [str(landing / "sub/b.csv")], f"{tmp_path}/intake", version=0)
+    assert intake.accepted_rows(spark, f"{tmp_path}/intake").count() == 4
