@@ -105,3 +105,27 @@ def test_files_with_other_column_orders_bind_by_name(spark, tmp_path):
     (tmp_path / "c.csv").write_text("method1,class1\nx,y\n")
     with pytest.raises(ValueError, match="c.csv"):
         read_comparisons_text(spark, str(tmp_path))
+
+
+def test_one_file_is_read_back_by_several_tasks(spark, tmp_path):
+    def consolidated(name, program):
+        rows = spark.range(40_000).selectExpr("id", f"{program} AS program", "repeat('x', 60) AS filler")
+        csvio.write_csv(rows, f"{tmp_path}/{name}", header=False)
+        out = csvio.consolidate(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-one", "id long, program string, filler string")
+        assert len(list((tmp_path / f"{name}-one").glob("part-*"))) == 1
+        assert sorted(r["program"] for r in out.select("program").collect()) == sorted(r["program"] for r in rows.collect())
+        return out.rdd.getNumPartitions()
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        assert consolidated("plain", "if(id % 2 = 0, '', 'p')") > 1
+        assert consolidated("breaks", "concat('a', chr(10), 'b')") == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_long_tables_become_several_files(spark, tmp_path):
+    csvio.write_csv(spark.range(0, 600_000, 1, 1), f"{tmp_path}/long", header=True)
+    assert len(list((tmp_path / "long").glob("part-*"))) == 2
+    assert csvio.read_csv(spark, f"{tmp_path}/long", header=True, schema="id long").count() == 600_000

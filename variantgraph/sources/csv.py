@@ -14,10 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from variantgraph.session import written
 from variantgraph.sources.tables import COMPARISON_COLUMNS, EXPORT_DDL, PAIR_KEYS, RELATION_DDL
 
 CSV_OPTIONS = {
@@ -37,20 +38,26 @@ READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
 EMPTY_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, header: bool, mode: str = "errorifexists") -> None:
-    """Write ``df`` as comma CSV with the library's quoting rules."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+def write_csv(df: DataFrame, path: str, header: bool, mode: str = "errorifexists", max_rows_per_file: int = 500_000) -> None:
+    """Write ``df`` as comma CSV with the library's quoting rules.
+
+    A file whose fields may hold line breaks is read by one task, so files end at ``max_rows_per_file`` (0: never).
+    """
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower())
+    writer.option("maxRecordsPerFile", max_rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], header: bool, schema: str | StructType | None = None,
              infer: bool = False, sampling_ratio: float = 1.0, recursive: bool = False,
-             file_col: str | None = None) -> DataFrame:
+             file_col: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read comma CSV written by :func:`write_csv` (or a tool using the same conventions);
     ``recursive`` also reads files in sub-folders, ``file_col`` names a column for each row's
-    file. Text fields keep null and empty apart."""
+    file. Text fields keep null and empty apart. Where no field holds a line break, ``line_breaks``
+    may be false: several tasks then share a large file."""
 
     def reader(empty_value: str):
         r = spark.read.options(**READ_OPTIONS).option("header", str(header).lower()).option("emptyValue", empty_value)
+        r = r.option("multiLine", str(line_breaks).lower())
         return r.option("recursiveFileLookup", "true") if recursive else r
 
     if schema is None:
@@ -207,9 +214,12 @@ def consolidate(spark: SparkSession, source: str, target: str, schema: str, n_fi
     """Rewrite a folder of CSV parts into ``target`` with ``n_files`` part files.
 
     Refuses an existing target and never removes the source. One file means one writing task,
-    which is what a single-file target asks for.
+    which is what a single-file target asks for. That task reads the rows from a columnar copy,
+    much smaller than their text, and many tasks read the file back unless a field holds a line break.
     """
-    rows = read_csv(spark, source, header=source_header, schema=schema)
+    rows = written(read_csv(spark, source, header=source_header, schema=schema), "csv-rows")
+    texts = [F.col(f.name) for f in rows.schema.fields if isinstance(f.dataType, StringType)]
+    breaks = reduce(Column.__or__, [F.coalesce(t.rlike("[\\r\\n]"), F.lit(False)) for t in texts], F.lit(False))
     placed = rows.coalesce(1) if n_files == 1 else rows.repartition(n_files)
-    write_csv(placed, target, header=header, mode="errorifexists")
-    return read_csv(spark, target, header=header, schema=schema)
+    write_csv(placed, target, header=header, mode="errorifexists", max_rows_per_file=0)
+    return read_csv(spark, target, header=header, schema=schema, line_breaks=not rows.where(breaks).isEmpty())
