@@ -1,7 +1,7 @@
 """GEXF 1.2 export of a class graph (static, directed), for graph viewers.
 
-The file is built as rows of text: fixed frame lines, one line per node and one per edge,
-each with a section number and a sort key. A global sort followed by merging the sorted
+The file has fixed frame lines, one line per node and one per edge, each with a section number
+and sort keys. A global sort followed by merging the sorted
 partitions into one keeps the line order, so the single output file is valid XML. Labels are
 escaped (& first, then <, > and ").
 """
@@ -44,40 +44,34 @@ def gexf_elements(graph: Graph) -> DataFrame:
     return nodes.unionByName(edges)
 
 
-def gexf_lines(graph: Graph) -> DataFrame:
-    """``(section, key_a, key_b, key_c, line)``: the file's lines with their sort keys."""
-    spark = graph.vertices.sparkSession
+def gexf_parts(graph: Graph) -> DataFrame:
+    """``(section, key_a, key_b, label)``: what each line of the file is made of, in which order.
 
-    def frame(section: int, lines: list[str]) -> DataFrame:
-        return spark.createDataFrame(
-            [(section, i, 0, "", line) for i, line in enumerate(lines)],
-            "section int, key_a long, key_b long, key_c string, line string",
-        )
-
-    node_lines = graph.vertices.select(
-        F.lit(1).alias("section"), F.col("id").alias("key_a"), F.lit(0).cast("long").alias("key_b"),
-        F.lit("").alias("key_c"),
-        F.concat(
-            F.lit('      <node id="'), F.col("id").cast("string"), F.lit('" label="'),
-            xml_escape(node_label()), F.lit('" />'),
-        ).alias("line"),
-    )
-    edge_lines = graph.edges.select(
-        F.lit(3).alias("section"), F.col("src").alias("key_a"), F.col("dst").alias("key_b"),
-        F.coalesce(F.col("type"), F.lit("")).alias("key_c"),
-        F.concat(
-            F.lit('      <edge source="'), F.col("src").cast("string"), F.lit('" target="'),
-            F.col("dst").cast("string"), F.lit('" label="'),
-            xml_escape(F.coalesce(F.col("type"), F.lit(""))), F.lit('" />'),
-        ).alias("line"),
+    Nodes have their id in ``key_a``, edges their ends in ``key_a`` and ``key_b``; frame lines are whole in ``label``.
+    """
+    spark = graph.vertices.sparkSession
+    frame = [(section, i, 0, line) for section, lines in ((0, _HEAD), (2, _MIDDLE), (4, _TAIL)) for i, line in enumerate(lines)]
+    nodes = graph.vertices.select(
+        F.lit(1).alias("section"), F.col("id").alias("key_a"), F.lit(0).cast("long").alias("key_b"), node_label().alias("label")
     )
-    return (
-        frame(0, _HEAD).unionByName(node_lines).unionByName(frame(2, _MIDDLE))
-        .unionByName(edge_lines).unionByName(frame(4, _TAIL))
+    edges = graph.edges.select(
+        F.lit(3).alias("section"), F.col("src").alias("key_a"), F.col("dst").alias("key_b"), F.coalesce("type", F.lit("")).alias("label")
     )
+    return spark.createDataFrame(frame, "section int, key_a long, key_b long, label string").unionByName(nodes).unionByName(edges)
+
+
+def gexf_line():
+    """The line of text for a row of :func:`gexf_parts`."""
+    first, second, label = F.col("key_a").cast("string"), F.col("key_b").cast("string"), xml_escape(F.col("label"))
+    node = F.concat(F.lit('      <node id="'), first, F.lit('" label="'), label, F.lit('" />'))
+    edge = F.concat(F.lit('      <edge source="'), first, F.lit('" target="'), second, F.lit('" label="'), label, F.lit('" />'))
+    return F.when(F.col("section") == 1, node).when(F.col("section") == 3, edge).otherwise(F.col("label"))
 
 
 def write_gexf(graph: Graph, path: str) -> None:
-    """Write the graph as one GEXF file (a single text part) in folder ``path``."""
-    lines = gexf_lines(graph).orderBy("section", "key_a", "key_b", "key_c")
-    lines.select("line").coalesce(1).write.mode("errorifexists").text(path)
+    """Write the graph as one GEXF file (a single text part) in folder ``path``.
+
+    One task writes the file, so it is sent ids and labels; the longer lines are made where they are written.
+    """
+    parts = gexf_parts(graph).orderBy("section", "key_a", "key_b", "label")
+    parts.select(gexf_line().alias("line")).coalesce(1).write.mode("errorifexists").text(path)
