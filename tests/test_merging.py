@@ -1,5 +1,6 @@
 """Variation points, renamed classes, requirements between blocks and relation history, on made-up comparison rows."""
 
+import random
 from datetime import datetime
 
 from variantgraph.operators.history import relation_history
@@ -41,6 +42,15 @@ def test_block_requirements(spark):
     ], key=repr)
 
 
+def test_block_requirements_in_short_lists(spark):
+    draw = random.Random(5)
+    sets = {frozenset(draw.sample(range(90), 1)) | frozenset(draw.sample(range(6), draw.randint(0, 5))) for _ in range(120)}
+    sets |= {frozenset(draw.sample(range(6), n)) for n in (1, 2, 3)}
+    blocks = spark.createDataFrame([([f"P{p:02}" for p in sorted(s)],) for s in sets], "programs array<string>")
+    found = {tuple(frozenset(int(p[1:]) for p in side) for side in r) for r in block_requirements(blocks, list_size=10).collect()}
+    assert found == {(a, b) for a in sets for b in sets if a < b and not any(a < c < b for c in sets)}
+
+
 def test_relation_history(spark):
     def at(day):
         return datetime(2024, 1, day)
