@@ -129,3 +129,12 @@ def test_long_tables_become_several_files(spark, tmp_path):
     csvio.write_csv(spark.range(0, 600_000, 1, 1), f"{tmp_path}/long", header=True)
     assert len(list((tmp_path / "long").glob("part-*"))) == 2
     assert csvio.read_csv(spark, f"{tmp_path}/long", header=True, schema="id long").count() == 600_000
+
+
+def test_comparison_rows_meet_their_headers_without_a_shuffle(spark):
+    folder = scratch_path(spark, "headers")
+    csvio.write_csv(spark.createDataFrame([tuple(COMPARISON_COLUMNS)], list(COMPARISON_COLUMNS)), folder, header=True)
+    rows = read_comparisons_text(spark, folder)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert rows.count() == 1
