@@ -138,3 +138,10 @@ def test_comparison_rows_meet_their_headers_without_a_shuffle(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert rows.count() == 1
+
+
+def test_long_tables_are_written_as_files_that_tasks_can_share(spark):
+    folder = scratch_path(spark, "long")
+    csvio.write_csv(spark.range(250_000, numPartitions=1), folder, header=True)
+    assert len([f for f in csvio.files_below(spark, folder) if f.endswith(".csv")]) == 3
+    assert csvio.read_csv(spark, folder, header=True).count() == 250_000

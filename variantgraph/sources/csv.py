@@ -38,7 +38,7 @@ READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
 EMPTY_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, header: bool, mode: str = "errorifexists", max_rows_per_file: int = 500_000) -> None:
+def write_csv(df: DataFrame, path: str, header: bool, mode: str = "errorifexists", max_rows_per_file: int = 100_000) -> None:
     """Write ``df`` as comma CSV with the library's quoting rules.
 
     A file whose fields may hold line breaks is read by one task, so files end at ``max_rows_per_file`` (0: never).
