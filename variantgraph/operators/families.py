@@ -58,13 +58,13 @@ def class_families(graph: Graph, split_cost: int = 9) -> DataFrame:
     family 1. No single move, departure or merger lowers the cost further, and every family is
     connected by links among its members.
     """
-    ways = undirected_pairs(graph.edges, keep_self_loops=False).checkpoint()
+    ways = written(undirected_pairs(graph.edges, keep_self_loops=False), "links")
     # A label is a class and the round in which it founded the family, so labels are never used twice.
     members = ways.select("id").distinct().select("id", F.struct("id", F.lit(0).alias("round")).alias("family"))
     # Written tables tell their true size. Sizes estimated from round to round would grow without bound.
     members = written(members, "family-members")
     for n in count(1):
-        changes = _best_apart(_gains(ways, members, split_cost)).checkpoint()
+        changes = written(_best_apart(_gains(ways, members, split_cost)), "changes")
         if changes.isEmpty():
             labels = members.select("id", F.col("family").alias("of"))
             within = ways.join(labels, "id").join(labels.select(F.col("id").alias("nbr"), F.col("of").alias("to")), "nbr").where("of = to")
