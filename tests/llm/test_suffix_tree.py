@@ -1,10 +1,13 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 
 from variantgraph.llm import suffix_tree
+from variantgraph.session import checkpoint_root
 
 
 def learnt(spark, texts, **options):
@@ -82,3 +85,14 @@ def test_no_training_texts(spark):
     counts, tree = learnt(spark, [])
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert suffix_tree.score_texts(docs, tree).first()["base_score"] == 0
+
+
+def test_only_the_tree_stays_on_disk(spark):
+    folder = Path(urlparse(checkpoint_root(spark)).path) / "variantgraph"
+    before = set(folder.glob("*"))
+    learnt(spark, ["a b c a b c a b c"] * 20)
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before] == ["suffix-tree"]
+
+
+def test_sieves_stay_selective_in_large_tables():
+    assert [suffix_tree.sieve_bits(n) for n in (0, 1, 8 << 20, (8 << 20) + 1, 60_000_000, 10**10)] == [26, 26, 26, 27, 29, 29]
