@@ -1,5 +1,9 @@
 """Comparison files taken in as a stream. All files are made up for the tests."""
 
+import gzip
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from variantgraph.sources.csv import file_headers, files_below, read_comparisons_text
@@ -101,3 +105,24 @@ def test_versions_show_once_they_are_whole(spark, tmp_path):
 def test_rows_of_a_file_named_without_scheme(spark, landing, tmp_path):
     intake.take_in(spark, [str(landing / "sub/b.csv")], f"{tmp_path}/intake", version=0)
     assert intake.accepted_rows(spark, f"{tmp_path}/intake").count() == 4
+
+
+def test_files_are_parsed_once_and_their_copy_removed(spark, landing, tmp_path, monkeypatch):
+    copies = []
+
+    def sort_out(rows, *others):
+        copies.extend(rows.inputFiles())
+        kept(rows, *others)
+
+    kept = intake._sort_out
+    monkeypatch.setattr(intake, "_sort_out", sort_out)
+    intake.take_in(spark, [str(landing / "sub/b.csv")], f"{tmp_path}/intake", version=0)
+    assert copies and all(c.endswith(".parquet") for c in copies)
+    assert not any(Path(urlparse(c).path).exists() for c in copies)
+
+
+def test_compressed_files(spark, landing, tmp_path):
+    plain = landing / "sub/b.csv"
+    (landing / "b.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    intake.take_in(spark, [str(plain), str(landing / "b.csv.gz")], f"{tmp_path}/intake", version=0)
+    assert [tuple(r)[1:5] for r in intake.file_report(spark, f"{tmp_path}/intake").collect()] == [(4, 0, 1, [])] * 2
