@@ -126,3 +126,10 @@ def test_compressed_files(spark, landing, tmp_path):
     (landing / "b.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
     intake.take_in(spark, [str(plain), str(landing / "b.csv.gz")], f"{tmp_path}/intake", version=0)
     assert [tuple(r)[1:5] for r in intake.file_report(spark, f"{tmp_path}/intake").collect()] == [(4, 0, 1, [])] * 2
+
+
+def test_a_version_takes_one_job(spark, tmp_path):
+    spark.sparkContext.setJobGroup("publish", "publish")
+    publish(spark.range(3), str(tmp_path / "table"), 0)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("publish")) == 1
