@@ -4,6 +4,8 @@ import pytest
 
 from variantgraph.operators import relations as rel
 from variantgraph.operators.ordering import number_rows
+from variantgraph.plans import jobs
+from variantgraph.sources.csv import write_csv
 from variantgraph.sources.tables import COMPARISON_COLUMNS
 
 
@@ -125,3 +127,19 @@ def test_comparison_validation_counts(spark):
     assert (f1.n_rows, f1.n_null_key, f1.n_no_match, f1.n_unknown_label, f1.n_repeated) == (5, 1, 1, 1, 2)
     assert f1.first_at == t1.replace(tzinfo=None) and f1.last_at == t2.replace(tzinfo=None)
     assert (out["f2"].n_rows, out["f2"].n_no_match, out["f2"].n_repeated) == (1, 1, 0)
+
+
+def test_job_parses_its_files_once(spark, tmp_path, monkeypatch):
+    read, null_key_rows = [], rel.null_key_rows
+
+    def set_aside(rows):
+        read.extend(rows.inputFiles())
+        return null_key_rows(rows)
+
+    monkeypatch.setattr(rel, "null_key_rows", set_aside)
+    rows = comparisons(spark, [*WORKED, (None, "G", "USE")])
+    write_csv(rows, f"{tmp_path}/in", header=True)
+    assert jobs.class_relations_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 5
+    assert read and all(f.endswith(".parquet") for f in read)
+    aside = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert [(r["method1"], r["class1"], r["class2"], r["input_file"].endswith(".csv")) for r in aside] == [("m", None, "G", True)]
